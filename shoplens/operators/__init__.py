@@ -12,6 +12,7 @@ from shoplens.operators.commerce import (
     with_success_rate,
 )
 from shoplens.operators.ranking import (
+    keep_top_ranks,
     kth_largest,
     number_in_file_order,
     number_in_order,
@@ -19,8 +20,17 @@ from shoplens.operators.ranking import (
     sort_by_measure,
     sort_by_rate,
     top_k,
+    top_k_order,
+    top_k_rows,
     top_k_with_ties,
 )
+from shoplens.operators.records import (
+    bad_records,
+    buy_records,
+    classify_events,
+    click_records,
+    log_records,
+)
 from shoplens.operators.text import (
     normalize_words,
     remove_listed_stop_words,
@@ -31,6 +41,11 @@ from shoplens.operators.text import (
 )
 
 __all__ = [
+    "bad_records",
+    "buy_records",
+    "classify_events",
+    "click_records",
+    "log_records",
     "combine_events",
     "filter_month",
     "item_click_counts",
@@ -40,6 +55,7 @@ __all__ = [
     "with_hour_of_day",
     "with_revenue",
     "with_success_rate",
+    "keep_top_ranks",
     "kth_largest",
     "number_in_file_order",
     "number_in_order",
@@ -47,6 +63,8 @@ __all__ = [
     "sort_by_measure",
     "sort_by_rate",
     "top_k",
+    "top_k_order",
+    "top_k_rows",
     "top_k_with_ties",
     "normalize_words",
     "remove_listed_stop_words",

@@ -98,15 +98,24 @@ def sort_by_rate(
     return number_small(df.orderBy(*order).limit(limit), order, name)
 
 
-def top_k(df: DataFrame, measure: str, key: str, k: int = 2000, name: str = "pos") -> DataFrame:
-    """The first ``k`` rows by ``measure`` descending, then upper-cased ``key``, then ``key``.
+def top_k_order(measure: str, key: str) -> list[Column]:
+    """Report order of ``top_k``: measure descending, upper-cased key, then key."""
+    return [F.desc(measure), F.asc(F.upper(F.col(key))), F.asc(key)]
+
+
+def top_k_rows(df: DataFrame, measure: str, key: str, k: int = 2000) -> DataFrame:
+    """The first ``k`` rows in ``top_k_order``, without numbering.
 
     A hard cut at ``k``, even inside a tie.  Spark plans this as a
     per-partition top-k followed by a merge of at most ``k`` rows per
     partition, never a full sort.
     """
-    order = [F.desc(measure), F.asc(F.upper(F.col(key))), F.asc(key)]
-    return number_small(df.orderBy(*order).limit(k), order, name)
+    return df.orderBy(*top_k_order(measure, key)).limit(k)
+
+
+def top_k(df: DataFrame, measure: str, key: str, k: int = 2000, name: str = "pos") -> DataFrame:
+    """The first ``k`` rows by ``measure`` descending, then upper-cased ``key``, then ``key``, with ``pos``."""
+    return number_small(top_k_rows(df, measure, key, k), top_k_order(measure, key), name)
 
 
 def kth_largest(df: DataFrame, measure: str, k: int) -> Column:
@@ -133,6 +142,10 @@ def top_k_with_ties(
     every row in a single global window.  Output order: ``measure``
     descending, then ``key`` ascending.
     """
+    return number_in_order(keep_top_ranks(df, measure, k), [F.desc(measure), F.asc(key)], name)
+
+
+def keep_top_ranks(df: DataFrame, measure: str, k: int) -> DataFrame:
+    """Rows whose rank by ``measure`` (1 + rows strictly larger) is at most ``k``, unordered."""
     threshold = kth_largest(df, measure, k)
-    kept = df.where(threshold.isNull() | (F.col(measure) >= threshold))
-    return number_in_order(kept, [F.desc(measure), F.asc(key)], name)
+    return df.where(threshold.isNull() | (F.col(measure) >= threshold))
