@@ -8,6 +8,7 @@ from shoplens.functions.text import (
     DEFAULT_STOP_WORDS,
     TOKEN_SEPARATORS,
     ascii_word,
+    ascii_words,
     split_tokens,
 )
 from shoplens.functions.records import (
@@ -28,6 +29,7 @@ __all__ = [
     "DEFAULT_STOP_WORDS",
     "TOKEN_SEPARATORS",
     "ascii_word",
+    "ascii_words",
     "split_tokens",
     "checked_long",
     "field",

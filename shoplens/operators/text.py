@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import DEFAULT_STOP_WORDS, ascii_word, split_tokens
+from shoplens.functions.text import DEFAULT_STOP_WORDS, ascii_word, ascii_words, split_tokens
 
 
 def _others(df: DataFrame, *drop: str) -> list[str]:
@@ -65,8 +65,14 @@ def remove_listed_stop_words(
 
 
 def words_of(lines: DataFrame, col: str = "text", stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
-    """Tokens of ``col`` as ASCII words with the stop words removed."""
-    return remove_stop_words(normalize_words(tokenize(lines, col)), stop_words)
+    """``word``: the tokens of ``col`` as ASCII words, stop words removed.
+
+    The same rows as ``remove_stop_words(normalize_words(tokenize(lines)))``
+    with one regex pass per line instead of one per token; the stop-word
+    test runs on the exploded column, so nothing is computed twice.
+    """
+    words = lines.select(*_others(lines, col), F.explode(ascii_words(col)).alias("word"))
+    return remove_stop_words(words, stop_words)
 
 
 def word_counts(words: DataFrame, col: str = "word") -> DataFrame:
