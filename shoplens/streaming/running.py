@@ -19,13 +19,13 @@ def parquet_stream(
     name_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only names matching a glob).
+    """Stream the Parquet files under ``folder`` (optionally only names matching a glob).
 
-    The schema is taken from the files already there, so it is fixed when
-    the stream starts.
+    Subfolders are searched too.  The schema is taken from the files already
+    there, so it is fixed when the stream starts.
     """
-    batch = spark.read
-    stream = spark.readStream
+    batch = spark.read.option("recursiveFileLookup", "true")
+    stream = spark.readStream.option("recursiveFileLookup", "true")
     if name_pattern is not None:
         batch = batch.option("pathGlobFilter", name_pattern)
         stream = stream.option("pathGlobFilter", name_pattern)
