@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.measures import wrap_to_int32
 from shoplens.functions.text import DEFAULT_STOP_WORDS
-from shoplens.operators import commerce, ranking, text
+from shoplens.operators import approx, commerce, ranking, text
 
 
 def top_words(
@@ -113,3 +113,29 @@ def items_by_success_rate(buys: DataFrame, clicks: DataFrame, limit: int | None
     ``009`` and ``9`` are two rows that both show 9.
     """
     return rank_success_rates(success_rates(buys, clicks), limit)
+
+
+def approx_top_words(lines: DataFrame, k: int = 2000, col: str = "text", max_items: int = 10000) -> DataFrame:
+    """``(word, n, pos)``: approximately the ``k`` most frequent non-stop words.
+
+    ``n`` is a sketch estimate within 0.001 of the total word count; words
+    clearly above the ``k``-th count are always returned and words clearly
+    below it never are.  For corpora too large to count every word exactly.
+    """
+    estimates = approx.approx_item_counts(text.words_of(lines, col), "word", k, "n", max_items)
+    return ranking.top_k(estimates, "n", "word", k)
+
+
+def approx_top_items_in_month(
+    clicks: DataFrame, month: int = 4, k: int = 9, candidates: int = 1000, max_items: int = 10000
+) -> DataFrame:
+    """``(item_id, clicks, pos)``: items whose estimated rank in ``month`` is ``k`` or better.
+
+    Counts are sketch estimates within 0.001 of the month's click total;
+    ties in the estimate are kept whole among the ``candidates`` items with
+    the largest estimates.
+    """
+    in_month = commerce.filter_month(clicks.select("ts", "item_id"), month)
+    estimates = approx.approx_item_counts(in_month, "item_id", min(candidates, max_items), "clicks", max_items)
+    kept = ranking.keep_top_ranks(estimates, "clicks", k)
+    return ranking.number_small(kept, [F.desc("clicks"), F.asc("item_id")])

@@ -181,3 +181,16 @@ def validate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.bad_records(
         _log_lines(spark, tables_dir, "click_lines"), _log_lines(spark, tables_dir, "buy_lines")
     )
+
+
+# Approximate reports ------------------------------------------------------
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, n, pos)``: approximate top 2,000 non-stop words with bounded count error."""
+    return reports.approx_top_words(_corpus(spark, tables_dir).select("text"))
+
+
+def approx_top_items_in_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item_id, clicks, pos)``: approximate top April items with bounded count error."""
+    return reports.approx_top_items_in_month(_clicks(spark, tables_dir))
