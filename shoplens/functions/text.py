@@ -53,13 +53,13 @@ def ascii_word(token: Column | str) -> Column:
 
 
 def ascii_words(text: Column | str) -> Column:
-    """Array of the lower-case ASCII words of a line, empty words removed.
+    """Array of the lower-case ASCII words of a line; it may hold empty strings.
 
     Equal to splitting into tokens and applying ``ascii_word`` to each, but
     cheaper: deleting every character that is neither an ASCII letter nor a
     separator leaves each token's letters in place, so one regex pass over
-    the line replaces one per token.
+    the line replaces one per token.  Callers drop the empty words.
     """
     text = F.col(text) if isinstance(text, str) else text
     letters = F.lower(F.regexp_replace(text, "[^A-Za-z \\t\\n\\r\\f]", ""))
-    return F.filter(F.split(letters, TOKEN_SEPARATORS), lambda w: w != F.lit(""))
+    return F.split(letters, TOKEN_SEPARATORS)

@@ -72,7 +72,7 @@ def words_of(lines: DataFrame, col: str = "text", stop_words: Iterable[str] = DE
     test runs on the exploded column, so nothing is computed twice.
     """
     words = lines.select(*_others(lines, col), F.explode(ascii_words(col)).alias("word"))
-    return remove_stop_words(words, stop_words)
+    return remove_stop_words(words.where(F.col("word") != ""), stop_words)
 
 
 def word_counts(words: DataFrame, col: str = "word") -> DataFrame:

@@ -14,8 +14,21 @@ from shoplens.plans import reports
 from shoplens.sources.lake import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it comes in fewer partitions than that.
+
+    A small table stored as one row group is read by one task; per-line text
+    work then runs on one core.  Large inputs arrive in many splits and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_lines").select("path", "line_no", "text")
+    return spread(read_table(spark, tables_dir, "corpus_lines").select("path", "line_no", "text"))
 
 
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
