@@ -28,7 +28,7 @@ def small_tables(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables(data_root) -> str:
-    return str(data_root.parent / "odd") if not (data_root / "odd").exists() else str(data_root / "odd")
+    return str(data_root / "odd")
 
 
 @pytest.fixture(scope="session")
