@@ -77,9 +77,16 @@ def top_items_in_month(clicks: DataFrame, month: int = 4, k: int = 9) -> DataFra
 def monthly_top_items(clicks: DataFrame, k: int = 9) -> DataFrame:
     """``(month, item_id, clicks, rank)`` for every month, ranks ``k`` or better.
 
-    rank = 1 + items of the same month with strictly more clicks.  The
-    ``rank() <= k`` filter lets Spark trim each partition to its top ranks
-    per month before the shuffle, so the window sees little data.
+    rank = 1 + items of the same month with strictly more clicks, so whole
+    tie groups are kept.  No step ranks a month's items in one window:
+
+    1. each month's ``k``-th largest count comes from ``row_number() <= k``,
+       which Spark trims per partition before the shuffle (at most ``k``
+       rows per month reach the window);
+    2. items are kept when their count reaches their month's threshold, a
+       join against at most twelve rows, broadcast;
+    3. a rank is 1 + the kept items of the month with more clicks, read
+       from a histogram of kept counts (at most ``k`` values per month).
     """
     per_item = (
         clicks.select(F.month("ts").alias("month"), "item_id")
@@ -87,11 +94,19 @@ def monthly_top_items(clicks: DataFrame, k: int = 9) -> DataFrame:
         .groupBy("month", "item_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )
-    by_month = Window.partitionBy("month").orderBy(F.desc("clicks"))
-    ranked = per_item.withColumn("rank", F.rank().over(by_month).cast("bigint"))
-    return ranked.where(F.col("rank") <= k).select(
-        F.col("month").cast("int").alias("month"), "item_id", "clicks", "rank"
+    by_count = Window.partitionBy("month").orderBy(F.desc("clicks"))
+    leaders = per_item.withColumn("_i", F.row_number().over(by_count)).where(F.col("_i") <= k)
+    thresholds = leaders.groupBy("month").agg(
+        F.when(F.count(F.lit(1)) >= k, F.min("clicks")).otherwise(F.lit(0)).alias("_least")
     )
+    kept = per_item.join(F.broadcast(thresholds), "month").where(F.col("clicks") >= F.col("_least"))
+    histogram = kept.groupBy("month", "clicks").agg(F.count(F.lit(1)).alias("_n"))
+    above = by_count.rowsBetween(Window.unboundedPreceding, -1)
+    ranks = histogram.select(
+        "month", "clicks", (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("bigint").alias("rank")
+    )
+    ranked = kept.join(F.broadcast(ranks), ["month", "clicks"])
+    return ranked.select(F.col("month").cast("int").alias("month"), "item_id", "clicks", "rank")
 
 
 def success_rates(buys: DataFrame, clicks: DataFrame) -> DataFrame:

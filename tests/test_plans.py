@@ -32,6 +32,7 @@ def test_partial_aggregate_before_the_shuffle(spark, small_tables, name):
 def test_month_ranks_are_trimmed_before_the_shuffle(spark, small_tables):
     plan = plan_text(tables.monthly_top_items(spark, small_tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_top_words_is_a_bounded_top_k(spark, small_tables):

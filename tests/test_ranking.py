@@ -68,3 +68,22 @@ def test_plans_stay_in_the_jvm_and_bound_the_top_k(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_monthly_top_items_with_a_huge_tie(spark):
+    import datetime as dt
+
+    from shoplens.plans import reports
+
+    # Made-up clicks: in April every item is clicked once; in May a clear leader and ties.
+    rows = [(i, dt.datetime(2014, 4, 1), f"a{i}", None) for i in range(300)]
+    rows += [(1, dt.datetime(2015, 5, 1), "lead", None)] * 5
+    rows += [(2, dt.datetime(2015, 5, 2), f"m{i % 12}", None) for i in range(24)]
+    clicks = spark.createDataFrame(rows, "session_id long, ts timestamp_ntz, item_id string, category string")
+    got = sorted(tuple(r) for r in reports.monthly_top_items(clicks.repartition(7)).collect())
+    april = [r for r in got if r[0] == 4]
+    may = [r for r in got if r[0] == 5]
+    assert len(april) == 300 and {r[3] for r in april} == {1}
+    assert ("lead" in {r[1] for r in may}) and len(may) == 13
+    assert {(r[1], r[3]) for r in may if r[1] == "lead"} == {("lead", 1)}
+    assert {r[3] for r in may if r[1] != "lead"} == {2}
