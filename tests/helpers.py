@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference SQL run by DuckDB."""
+"""Helpers to compare Spark results with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
