@@ -126,3 +126,24 @@ def test_word_aggregate_has_ten_parts(spark, scratch):
     jobs.top_words_job(spark, f"{scratch}/corpus", f"{scratch}/agg", f"{scratch}/report").collect()
     parts = [f for f in os.listdir(f"{scratch}/agg") if f.startswith("part-")]
     assert len(parts) == 10
+
+
+def test_legacy_report_files(spark, scratch):
+    # Made-up logs: two large buys in one hour push the hour past 2^31.
+    write(f"{scratch}/corpus/a.txt", "fox fox quick\n")
+    write(f"{scratch}/buys/a.dat", "1,2014-04-06T18:00:00Z,1,1500000000,1 2,2014-04-07T18:30:00Z,2,1500000000,1\n"
+                                   "3,2014-04-07T09:30:00Z,2,5,1\n")
+    write(f"{scratch}/clicks/a.dat", "1,2014-04-01T10:00:00Z,7\n2,2015-04-01T10:00:00Z,7\n3,2014-05-01T10:00:00Z,8\n")
+    write(f"{scratch}/mixed/a.dat", "1,2014-04-01T10:00:00Z,7,1,1\n2,2014-04-01T10:00:00Z,7\n3,2014-04-01T10:00:00Z,7\n")
+    out = jobs.legacy_report_files(spark, f"{scratch}/corpus", f"{scratch}/buys", f"{scratch}/clicks",
+                                   f"{scratch}/mixed", f"{scratch}/reports")
+    lines = {}
+    for r in out.collect():
+        lines.setdefault(r.report, []).append((r.pos, r.line))
+    text_of = {k: [line for _, line in sorted(v)] for k, v in lines.items()}
+    assert text_of["top_words"] == ["fox\t2", "quick\t1"]
+    assert text_of["hours_by_revenue"] == ["09\t5", "18\t-1294967296"]
+    assert text_of["top_items_in_month"] == ["7\t2"]
+    assert text_of["items_by_success_rate"] == ["7\t0.5"]
+    for name in text_of:
+        assert len([f for f in os.listdir(f"{scratch}/reports/{name}") if not f.startswith((".", "_"))]) == 1

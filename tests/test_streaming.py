@@ -84,3 +84,12 @@ def test_merge_adds_and_never_duplicates_keys(spark, scratch):
     assert sorted(tuple(r) for r in read_keyed_table(spark, path).collect()) == [("a", 1), ("b", 7), ("c", 1)]
     upsert_latest(spark.createDataFrame([("a", 9)], "item_id string, clicks long"), path, ["item_id"])
     assert sorted(tuple(r) for r in read_keyed_table(spark, path).collect()) == [("a", 9), ("b", 7), ("c", 1)]
+
+
+def test_keyed_table_refuses_a_repeated_key(spark, scratch):
+    import pytest
+
+    df = spark.createDataFrame([("a", 1), ("a", 2)], "item_id string, clicks long")
+    with pytest.raises(Exception, match="twice"):
+        write_keyed_table(df, f"{scratch}/dup", ["item_id"])
+    assert committed_versions(spark, f"{scratch}/dup") == []
