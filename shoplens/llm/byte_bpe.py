@@ -29,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pieces of more bytes are merged with a heap; a matrix would need one round per byte.
 MATRIX_BYTES = 256
 #: Distinct pieces whose ids are kept between batches.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 200_000
 NONE = np.int32(2**31 - 1)
 
 
@@ -206,7 +206,7 @@ def load(rank_file: bytes) -> ByteBPE:
     return ByteBPE(rank_file)
 
 
-def _blocks(texts: pd.Series, most: int = 1 << 22) -> Iterator[list[str]]:
+def _blocks(texts: pd.Series, most: int = 1 << 20) -> Iterator[list[str]]:
     """Texts in blocks of about ``most`` characters, so that memory follows the block and not the batch."""
     block, size = [], 0
     for text in texts:
@@ -216,13 +216,15 @@ def _blocks(texts: pd.Series, most: int = 1 << 22) -> Iterator[list[str]]:
             block, size = [], 0
         block.append(text)
         size += len(text)
-    yield block
+    if block:
+        yield block
 
 
 class Tokenizer:
     """Columns of token ids and of decoded bytes for the vocabulary in a rank file.
 
     The file is read where the session was started and sent to the tasks.
+    Results leave a task block by block, not a whole Arrow batch at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -236,7 +238,8 @@ class Tokenizer:
         def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             bpe = load(ranks.value)
             for texts in batches:
-                yield pd.Series([ids for block in _blocks(texts) for ids in bpe.encode(block)], dtype=object)
+                for block in _blocks(texts):
+                    yield pd.Series(bpe.encode(block), dtype=object)
 
         return encode_texts(text)
 
@@ -251,3 +254,17 @@ class Tokenizer:
                 yield pd.Series([None if ids is None else bpe.decode(ids) for ids in lists], dtype=object)
 
         return decode_ids(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of a text's token ids and of the bytes that they decode to, from one pass over the text."""
+        ranks = self.ranks
+
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            bpe = load(ranks.value)
+            for texts in batches:
+                for block in _blocks(texts):
+                    ids = bpe.encode(block)
+                    yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]})
+
+        return both(text)

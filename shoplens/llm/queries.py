@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import merkle, mixing, secret_scan
+from shoplens.llm import language_id, line_templates, merkle, minhash, mixing, secret_scan
+from shoplens.llm import repeated_text as repeated_text_
 from shoplens.llm.byte_bpe import Tokenizer
 from shoplens.llm.repetition import repetition
 from shoplens.llm.words import n_words
@@ -40,12 +41,12 @@ def rank_file(folder: str | None = None) -> str:
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode the ids again; digests of both."""
-    tokenizer = Tokenizer(spark, rank_file())
-    docs = read(spark, tables_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    tokens = Tokenizer(spark, rank_file()).round_trip(F.col("text"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", tokens.alias("found"))
     return docs.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -72,3 +73,34 @@ def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines",
         "found.n_repeat_words", "found.base_failed", "found.kept", "found.in_dup_lines", "found.in_dup_runs",
     )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from models that never saw a fifth of them."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    identifier = language_id.train(docs.where(~held_out))
+    found = language_id.identify(spark, identifier, F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits", "found.accepted"
+    )
+
+
+def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    found = line_templates.drop_recurring_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", F.col("kept").alias("text"), "n_dropped")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return minhash.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    found = repeated_text_.remove_repeated(read(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
