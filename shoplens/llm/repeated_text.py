@@ -146,7 +146,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     def runs_of(common: bool) -> DataFrame:
         """Runs with their bytes: (key, version, anchor, start, size, data)."""
         some = wanted.withColumn("runs", F.filter("runs", lambda r: r["common"] == F.lit(common))).where(F.size("runs") > 0)
-        data = F.encode("text", "UTF-8")
+        data = F.col("text").cast("binary")
 
         def piece(r: Column) -> Column:
             return F.struct(
