@@ -11,8 +11,8 @@ enough.  Each distinct set is one node, however many documents have it.
 3. The rest are compared on their full sets.
 
 A band may be shared by a large family of copies, so its members are not
-paired with each other.  Each is first compared with one of them, a different
-one in every band, which joins nearly all that belong together.  Only where
+paired with each other.  In some bands each is first compared with one of them,
+a different one in every band, which joins nearly all that belong together.  Only where
 members of a band are still apart are those outside the band's largest part
 compared with the rest.  Two sets that share a band thus end up in one
 component if they are similar, and each of them is compared with few others.
@@ -157,11 +157,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sketches = text_rows(docs, key, text, fields, sketch).checkpoint()
     sets = sketches.where("n > 0").groupBy("set").agg(F.first("bands").alias("bands"), F.first("bits").alias("bits"))
 
-    # Members of bands that more than one set has, each with the set that it is compared with first.
+    # Members of bands that more than one set has.
     members = sets.select("set", F.explode("bands").alias("band"))
-    hub = F.min_by("set", F.xxhash64("set", "band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"), hub.alias("hub")).where("size > 1")
-    members = members.join(shared.select("band", "hub"), "band").checkpoint()
+    shared = members.groupBy("band").count().where("count > 1").select("band")
+    members = members.join(shared, "band", "left_semi").checkpoint()
     nodes = members.select("set").distinct()
     bits = sets.select("set", "bits").join(nodes, "set").checkpoint()
 
@@ -179,7 +178,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .select("set", "hashes").dropDuplicates(["set"]).checkpoint()
     )
 
-    first = members.where(F.col("set") != F.col("hub")).select(
+    # A quarter of the bands joins nearly all that belong together; the rest is left to _still_apart.
+    some = members.where(F.pmod("band", F.lit(4)) == 0)
+    hubs = some.groupBy("band").agg(F.min_by("set", F.xxhash64("set", "band")).alias("hub"))
+    first = some.join(hubs, "band").where(F.col("set") != F.col("hub")).select(
         F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")
     ).distinct()
     links = _confirmed(first, full_sets, bits, similarity).checkpoint()
