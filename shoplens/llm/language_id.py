@@ -139,7 +139,8 @@ class Identifier:
         split = [LETTERS.findall(text.lower()) for text in texts]
         if len(self.place_of) > KEPT_WORDS:
             self.place_of, self.bits = {}, self.bits[:0]
-        if new := list({w for words in split for w in words if w not in self.place_of}):
+        new = list({w for words in split for w in words if w not in self.place_of})
+        if new and self.languages:
             self._learn(new)
         out = []
         for words in split:
