@@ -24,13 +24,25 @@ def field(fields: Column | str, index: int) -> Column:
     return F.get(fields, index)
 
 
+#: ISO-8601 date-times: 2014-04-01T10:00[:00[.123]] or 20140401T1000[00[.123]], then nothing, Z or an offset.
+EXTENDED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)?$"
+BASIC_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?:(\d\d)([.,]\d{1,9})?)?(?:Z|[+-]\d\d(?::?\d\d)?)?$"
+
+
 def wall_clock(text: Column) -> Column:
-    """ISO-8601 text as a ``timestamp_ntz``; null when it is not a valid time.
+    """ISO-8601 text as a ``timestamp_ntz``; null when it is not a valid date-time.
+
+    Date and time are both needed, in the extended or the basic form, with
+    every part in full width.
 
     The cast keeps the written date and time and drops a ``Z`` or an offset,
     so ``2014-04-01T23:30:00-05:00`` is 23:30 whatever the session zone.
     """
-    return text.try_cast("timestamp_ntz")
+    written = F.regexp_replace(text, r"(Z|[+-]\d\d(:?\d\d)?)$", "")
+    basic = F.regexp_replace(text, BASIC_TIME, "$1-$2-$3T$4:$5:$6$7")
+    basic = F.regexp_replace(basic, ":$", "")
+    form = F.when(text.rlike(EXTENDED_TIME), written).when(text.rlike(BASIC_TIME), basic)
+    return F.replace(form, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
 
 
 def checked_long(text: Column) -> Column:

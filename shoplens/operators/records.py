@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.records import checked_long, field, record_fields, wall_clock
-from shoplens.functions.text import split_tokens
+from shoplens.functions.text import TOKEN_SEPARATORS
 
 
 def log_records(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -21,8 +21,10 @@ def log_records(lines: DataFrame, col: str = "line") -> DataFrame:
     Blank lines give no rows; the caller's other columns are carried along.
     """
     others = [c for c in lines.columns if c != col]
-    records = lines.select(*others, F.explode(split_tokens(col)).alias("record"))
-    return records.withColumn("fields", record_fields("record"))
+    tokens = lines.select(*others, F.explode(F.split(col, TOKEN_SEPARATORS)).alias("record"))
+    records = tokens.where(F.col("record") != "")
+    # Checks and columns read the fields many times; behind an explode they are split once per record.
+    return records.select("*", F.explode(F.array(record_fields("record"))).alias("fields"))
 
 
 def click_problem(fields: Column) -> Column:

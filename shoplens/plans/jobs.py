@@ -59,6 +59,8 @@ def rerank_saved_word_counts(
 ) -> DataFrame:
     """Rebuild the top-``k`` word report from a saved ``word<TAB>n`` folder."""
     counts = read_key_values(spark, aggregate_path, ("word", "n"), WORD_TYPES)
+    not_a_word = F.raise_error(F.concat(F.lit("not a word in a saved word count: "), F.col("word")))
+    counts = counts.where(F.when(F.col("word").rlike("^[^ \\t\\f]+$"), F.lit(True)).otherwise(not_a_word))
     top = ranking.top_k_rows(counts, "n", "word", k)
     write_ranked_report(top, report_path, "word", "n", ranking.top_k_order("n", "word"), small=True)
     return read_report(spark, report_path, ("word", "n"), WORD_TYPES)
@@ -96,6 +98,7 @@ def top_items_in_month_job(
 ) -> DataFrame:
     """Count clicks per item in ``month`` from click log files; report ranks ``k`` or better."""
     clicks = read_click_log(spark, input_path)
+    ranking.require_checkpoint_dir(clicks)
     counts = reports.month_click_counts(clicks, month)
     write_key_values(counts, aggregate_path, "item_id", "clicks")
     return rerank_saved_item_clicks(spark, aggregate_path, report_path, k)
@@ -123,6 +126,7 @@ def items_by_success_rate_job(
     part file; the report reads item ids as numbers.
     """
     events = read_mixed_log(spark, input_path)
+    ranking.require_checkpoint_dir(events)
     rates = commerce.with_success_rate(commerce.item_event_counts(events))
     write_key_values(rates, aggregate_path, "item_id", "success_rate", partitions=1)
     return rerank_saved_success_rates(spark, aggregate_path, report_path)

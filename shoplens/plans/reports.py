@@ -74,39 +74,64 @@ def top_items_in_month(clicks: DataFrame, month: int = 4, k: int = 9) -> DataFra
     return ranking.top_k_with_ties(month_click_counts(clicks, month), "clicks", "item_id", k)
 
 
-def monthly_top_items(clicks: DataFrame, k: int = 9) -> DataFrame:
-    """``(month, item_id, clicks, rank)`` for every month, ranks ``k`` or better.
-
-    rank = 1 + items of the same month with strictly more clicks, so whole
-    tie groups are kept.  No step ranks a month's items in one window:
-
-    1. each month's ``k``-th largest count comes from ``row_number() <= k``,
-       which Spark trims per partition before the shuffle (at most ``k``
-       rows per month reach the window);
-    2. items are kept when their count reaches their month's threshold, a
-       join against at most twelve rows, broadcast;
-    3. a rank is 1 + the kept items of the month with more clicks, read
-       from a histogram of kept counts (at most ``k`` values per month).
+def top_items_within(per_item: DataFrame, group: str, k: int = 9) -> DataFrame:
+    """``(group, item_id, clicks, rank)``: the items of each group ranked ``k`` or better.
+
+    rank = 1 + items of the same group with strictly more clicks, so whole
+    tie groups are kept; a null group is a group of its own.  No step ranks
+    a group's items in one window:
+
+    1. each group's ``k``-th largest count comes from ``row_number() <= k``,
+       which Spark trims per partition before the shuffle;
+    2. items are kept when their count reaches their group's threshold;
+    3. a rank is 1 + the kept items of the group with more clicks, read from
+       a histogram of kept counts (at most ``k`` values per group).
     """
-    per_item = (
-        clicks.select(F.month("ts").alias("month"), "item_id")
-        .where(F.col("month").isNotNull())
-        .groupBy("month", "item_id")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
-    by_count = Window.partitionBy("month").orderBy(F.desc("clicks"))
+    by_count = Window.partitionBy(group).orderBy(F.desc("clicks"))
     leaders = per_item.withColumn("_i", F.row_number().over(by_count)).where(F.col("_i") <= k)
-    thresholds = leaders.groupBy("month").agg(
+    thresholds = leaders.groupBy(F.col(group).alias("_group")).agg(
         F.when(F.count(F.lit(1)) >= k, F.min("clicks")).otherwise(F.lit(0)).alias("_least")
     )
-    kept = per_item.join(F.broadcast(thresholds), "month").where(F.col("clicks") >= F.col("_least"))
-    histogram = kept.groupBy("month", "clicks").agg(F.count(F.lit(1)).alias("_n"))
+    kept = per_item.join(thresholds, F.col(group).eqNullSafe(F.col("_group"))).where(F.col("clicks") >= F.col("_least"))
+    kept = kept.select(group, "item_id", "clicks")
+    histogram = kept.groupBy(group, "clicks").agg(F.count(F.lit(1)).alias("_n"))
     above = by_count.rowsBetween(Window.unboundedPreceding, -1)
     ranks = histogram.select(
-        "month", "clicks", (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("bigint").alias("rank")
+        F.col(group).alias("_group"), F.col("clicks").alias("_clicks"),
+        (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("bigint").alias("rank"),
+    )
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("clicks") == F.col("_clicks"))
+    return kept.join(ranks, same).select(group, "item_id", "clicks", "rank")
+
+
+def monthly_top_items(clicks: DataFrame, k: int = 9) -> DataFrame:
+    """``(month, item_id, clicks, rank)`` for every month, all years folded, ranks ``k`` or better."""
+    per_item = (
+        clicks.select(F.month("ts").cast("int").alias("month"), "item_id")
+        .where(F.col("month").isNotNull())
+        .groupBy("month", "item_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
     )
-    ranked = kept.join(F.broadcast(ranks), ["month", "clicks"])
-    return ranked.select(F.col("month").cast("int").alias("month"), "item_id", "clicks", "rank")
+    return top_items_within(per_item, "month", k)
+
+
+def top_items_in_month_by_category(clicks: DataFrame, month: int = 4, k: int = 9) -> DataFrame:
+    """``(category, item_id, clicks, rank)`` within each category for one calendar month of any year."""
+    per_item = (
+        commerce.filter_month(clicks.select("ts", "category", "item_id"), month)
+        .groupBy("category", "item_id").agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    return top_items_within(per_item, "category", k)
+
+
+def hours_by_revenue_per_weekday(buys: DataFrame) -> DataFrame:
+    """``(weekday, hour, revenue, pos)`` over all dates, largest first; weekday 1 is Monday.
+
+    There are at most 168 rows, so numbering them is a small step.
+    """
+    rows = commerce.with_revenue(commerce.with_hour_of_day(buys.select("ts", "price", "quantity")))
+    hours = rows.groupBy((F.weekday("ts") + 1).cast("int").alias("weekday"), "hour").agg(F.sum("revenue").alias("revenue"))
+    return ranking.number_small(hours, [F.desc_nulls_last("revenue"), F.asc("weekday"), F.asc("hour")])
 
 
 def success_rates(buys: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -142,15 +167,15 @@ def approx_top_words(lines: DataFrame, k: int = 2000, col: str = "text", max_ite
 
 
 def approx_top_items_in_month(
-    clicks: DataFrame, month: int = 4, k: int = 9, candidates: int = 1000, max_items: int = 10000
+    clicks: DataFrame, month: int = 4, k: int = 9, max_items: int = 10000
 ) -> DataFrame:
     """``(item_id, clicks, pos)``: items whose estimated rank in ``month`` is ``k`` or better.
 
     Counts are sketch estimates within 0.001 of the month's click total;
-    ties in the estimate are kept whole among the ``candidates`` items with
-    the largest estimates.
+    ties in the estimate are kept whole among all items that the sketch
+    counts.
     """
     in_month = commerce.filter_month(clicks.select("ts", "item_id"), month)
-    estimates = approx.approx_item_counts(in_month, "item_id", min(candidates, max_items), "clicks", max_items)
+    estimates = approx.approx_item_counts(in_month, "item_id", max_items, "clicks", max_items)
     kept = ranking.keep_top_ranks(estimates, "clicks", k)
     return ranking.number_small(kept, [F.desc("clicks"), F.asc("item_id")])

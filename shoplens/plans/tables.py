@@ -2,33 +2,22 @@
 
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from
 ``tables_dir`` (``click_log``, ``buy_log``, ``click_lines``, ``buy_lines``,
-``corpus_lines``, ``stop_list``) and returns a lazy DataFrame.
+``corpus_lines``, ``stop_list``) and returns a DataFrame.  Full sorts run when
+called and leave their sorted rows in the checkpoint folder; the others are
+lazy.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import commerce, ranking, records, text
+from shoplens.operators import commerce, ranking, records, sessions, text
 from shoplens.plans import reports
 from shoplens.sources.lake import read_table
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it comes in fewer partitions than that.
-
-    A small table stored as one row group is read by one task; per-line text
-    work then runs on one core.  Large inputs arrive in many splits and are
-    left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "corpus_lines").select("path", "line_no", "text"))
+    return read_table(spark, tables_dir, "corpus_lines").select("path", "line_no", "text")
 
 
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,3 +196,26 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_items_in_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(item_id, clicks, pos)``: approximate top April items with bounded count error."""
     return reports.approx_top_items_in_month(_clicks(spark, tables_dir))
+
+
+# Sessions and finer cuts ----------------------------------------------------
+
+
+def hours_by_revenue_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(weekday, hour, revenue, pos)``: revenue per weekday and hour of day, largest first."""
+    return reports.hours_by_revenue_per_weekday(_buys(spark, tables_dir))
+
+
+def top_items_in_month_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(category, item_id, clicks, rank)``: April's most clicked items within each category."""
+    return reports.top_items_in_month_by_category(_clicks(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per session with its clicks, purchases and revenue."""
+    return sessions.session_summary(_clicks(spark, tables_dir), _buys(spark, tables_dir))
+
+
+def match_buys_to_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the last earlier click on its item in the same session."""
+    return sessions.match_buys_to_clicks(_buys(spark, tables_dir), _clicks(spark, tables_dir))

@@ -8,9 +8,7 @@ the types they were written with, so writing then reading is the identity.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,33 +16,50 @@ from pyspark.sql import functions as F
 from shoplens.operators.ranking import number_in_file_order, require_checkpoint_dir
 from shoplens.sources.text_files import read_lines
 
-# A saved line: a key without blanks, one tab, a value without blanks.
-LINE_PATTERN = "^([^\\t\\n\\r\\f ]+)\\t([^\\t\\n\\r\\f ]+)$"
+# A saved line: a key, which may be empty or hold blanks, then a tab, then a value.
+LINE_PATTERN = "^([^\\t]*)\\t([^\\t]*)$"
 
 
-def _location(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file:" + os.path.abspath(parsed.path).rstrip("/")
-    return path.rstrip("/")
+def _input_folders(df: DataFrame) -> list:
+    """Folders and files named when ``df``'s sources were opened, as Hadoop paths."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        if leaves.apply(i).getClass().getSimpleName() == "LogicalRelation":
+            relation = leaves.apply(i).relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots = relation.location().rootPaths()
+                found += [roots.apply(k) for k in range(roots.size())]
+    return found
 
 
 def refuse_own_input(df: DataFrame, path: str) -> None:
-    """Raise when writing ``df`` to ``path`` would delete one of its own input files."""
-    target = _location(path)
-    for name in df.inputFiles():
-        source = _location(name)
-        if source == target or source.startswith(target + "/"):
-            raise ValueError(f"refusing to replace {path}: it holds input file {name}")
+    """Raise when writing ``df`` to ``path`` would delete some of its own input.
+
+    Both sides are resolved by their file systems, so a path with and without
+    its scheme, a relative path and one with blanks compare as equal.
+    """
+    spark = df.sparkSession
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def resolved(place) -> tuple[str, str]:
+        system = place.getFileSystem(conf)
+        return system.getUri().toString(), system.makeQualified(place).toUri().getPath().rstrip("/") + "/"
+
+    target_system, target = resolved(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+    for folder in _input_folders(df):
+        system, source = resolved(folder)
+        if system == target_system and (source.startswith(target) or target.startswith(source)):
+            raise ValueError(f"refusing to replace {path}: the rows to write are read from {folder}")
 
 
 def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
-    """``(value)`` text lines ``key<TAB>value``; a null key or value raises."""
+    """``(value)`` text lines ``key<TAB>value``; a null, a tab or a line end in either raises."""
     k = F.col(key).cast("string")
     v = F.col(value).cast("string")
     line = F.when(
-        k.isNull() | v.isNull(),
-        F.raise_error(F.lit(f"null {key} or {value} cannot be written as a key<TAB>value line")),
+        k.isNull() | v.isNull() | k.rlike("[\\t\\n\\r]") | v.rlike("[\\t\\n\\r]"),
+        F.raise_error(F.lit(f"a null, tab or line end in {key} or {value} cannot be written as a key<TAB>value line")),
     ).otherwise(F.concat(k, F.lit("\t"), v))
     return df.select(line.alias("value"))
 
@@ -55,13 +70,22 @@ def write_key_values(
     """Save ``df`` as ``key<TAB>value`` part files in ``path``, replacing what was there.
 
     With ``partitions`` the rows are spread evenly over exactly that many
-    part files; otherwise each partition of ``df`` writes one.
+    part files, some of them empty if there are fewer rows; otherwise each
+    partition of ``df`` with any rows writes one.
     """
     refuse_own_input(df, path)
     lines = key_value_lines(df, key, value)
-    if partitions is not None:
-        lines = lines.repartition(partitions)
-    lines.write.mode("overwrite").text(path)
+    if partitions is None:
+        lines.write.mode("overwrite").text(path)
+        return
+    # Spark's text writer leaves out empty partitions; the plain Hadoop writer does not, but
+    # wants a new folder.  So the old one is replaced by an empty one, which makes room for it.
+    spark = df.sparkSession
+    lines.limit(0).write.mode("overwrite").text(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    strings = getattr(lines.repartition(partitions)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    strings.toJavaRDD().saveAsTextFile(path)
 
 
 def parse_key_values(
@@ -114,11 +138,12 @@ def write_ranked_report(
     ``small`` (a result of a few thousand rows) the sort runs in that task.
     """
     refuse_own_input(df, path)
-    ordered = df.orderBy(*order)
-    if not small:
+    if small:
+        ordered = df.repartition(1).sortWithinPartitions(*order)
+    else:
         require_checkpoint_dir(df)
-        ordered = ordered.checkpoint(eager=True)
-    key_value_lines(ordered, key, value).coalesce(1).write.mode("overwrite").text(path)
+        ordered = df.orderBy(*order).checkpoint(eager=True).coalesce(1)
+    key_value_lines(ordered, key, value).write.mode("overwrite").text(path)
 
 
 def read_report(

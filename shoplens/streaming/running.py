@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import commerce, ranking, records, text
 from shoplens.sources.key_values import write_ranked_report
-from shoplens.sources.keyed_table import read_keyed_table, upsert_latest
+from shoplens.sources.keyed_table import committed_versions, read_keyed_table, upsert_latest
 
 
 def parquet_stream(
@@ -52,6 +52,18 @@ def _start(
     return writer.start()
 
 
+def _refuse_lost_state(spark: SparkSession, table_path: str, checkpoint_path: str) -> None:
+    """Raise when a new query would start counting from nothing over a table that already has totals."""
+    jvm = spark.sparkContext._jvm
+    metadata = jvm.org.apache.hadoop.fs.Path(checkpoint_path, "metadata")
+    started = metadata.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(metadata)
+    if not started and committed_versions(spark, table_path):
+        raise ValueError(
+            f"{table_path} holds totals, but {checkpoint_path} is no query's checkpoint: "
+            "restart with the checkpoint that made them, or write to a new table"
+        )
+
+
 def _upsert_into(output_path: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def write(changes: DataFrame, batch_id: int) -> None:
         upsert_latest(changes, output_path, key, version=batch_id + 1)
@@ -63,6 +75,7 @@ def start_revenue_by_hour(
     buys: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``(hour, revenue)`` totals current while buy rows stream in."""
+    _refuse_lost_state(buys.sparkSession, output_path, checkpoint_path)
     totals = commerce.revenue_by_hour(buys.select("ts", "price", "quantity"))
     return _start(totals, _upsert_into(output_path, ["hour"]), checkpoint_path, trigger, "revenue_by_hour")
 
@@ -71,6 +84,7 @@ def start_item_click_counts(
     clicks: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``(item_id, clicks)`` counts current while click rows stream in."""
+    _refuse_lost_state(clicks.sparkSession, output_path, checkpoint_path)
     counts = commerce.item_click_counts(clicks.select("item_id"))
     return _start(counts, _upsert_into(output_path, ["item_id"]), checkpoint_path, trigger, "item_click_counts")
 
@@ -83,6 +97,7 @@ def start_success_rates(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep ``(item_id, buys, clicks, success_rate)`` current while both logs stream in."""
+    _refuse_lost_state(buys.sparkSession, output_path, checkpoint_path)
     events = commerce.combine_events(buys.select("item_id"), clicks.select("item_id"))
     rates = commerce.with_success_rate(commerce.item_event_counts(events))
     return _start(rates, _upsert_into(output_path, ["item_id"]), checkpoint_path, trigger, "success_rates")
@@ -96,6 +111,7 @@ def start_word_counts(
     col: str = "text",
 ) -> StreamingQuery:
     """Keep ``(word, n)`` counts of non-stop words current while text lines stream in."""
+    _refuse_lost_state(lines.sparkSession, output_path, checkpoint_path)
     counts = text.word_counts(text.words_of(lines.select(col), col))
     return _start(counts, _upsert_into(output_path, ["word"]), checkpoint_path, trigger, "word_counts")
 
@@ -115,6 +131,7 @@ def start_top_items_in_month(
     keyed table at ``counts_path``; after each batch the whole report is
     rewritten from that table as one ordered ``item<TAB>clicks`` file.
     """
+    _refuse_lost_state(clicks.sparkSession, counts_path, checkpoint_path)
     in_month = commerce.filter_month(clicks.select("ts", "item_id"), month)
     counts = commerce.item_click_counts(in_month)
 
@@ -144,6 +161,7 @@ def start_hours_by_revenue_from_files(
     at ``totals_path``; after each batch the ordered report is rewritten.  A
     bad record fails the query.
     """
+    _refuse_lost_state(spark, totals_path, checkpoint_path)
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

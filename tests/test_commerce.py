@@ -128,8 +128,7 @@ def test_non_numeric_item_fails_the_ranked_report(spark):
 @pytest.mark.parametrize(
     "reader, line, expected",
     [
-        ("buy", "1,2014-04-01,100,5,1", ("1", dt.datetime(2014, 4, 1), "100", 5, 1)),
-        ("click", "1,2014-4-01T10:00:00Z,100,0", ("1", dt.datetime(2014, 4, 1, 10), "100", "0")),
+        ("buy", "1,20140401T0000,100,5,1", ("1", dt.datetime(2014, 4, 1), "100", 5, 1)),
         ("click", "1,2014-04-01T10:00:00Z,100", ("1", dt.datetime(2014, 4, 1, 10), "100", None)),
     ],
 )

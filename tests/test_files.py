@@ -9,6 +9,7 @@ import pytest
 
 from shoplens.plans import jobs
 from shoplens.sources import key_values, logs, text_files
+from shoplens.sources.key_values import read_key_values, write_key_values
 
 
 def write(path, text, opener=open):
@@ -46,7 +47,7 @@ def test_rates_read_back_as_numbers(spark, scratch):
     assert abs(rows[0][1] - 0.33333334) < 1e-8
 
 
-@pytest.mark.parametrize("line", ["no tab here", "word\tnot-a-number", "two words\t3", "w\t1\t2"])
+@pytest.mark.parametrize("line", ["no tab here", "word\tnot-a-number", "w\t1\t2"])
 def test_bad_saved_lines_fail(spark, scratch, line):
     write(f"{scratch}/bad/part-0", line + "\n")
     with pytest.raises(Exception, match="key<TAB>value"):
@@ -99,8 +100,7 @@ def test_jobs_end_to_end_and_rerank(spark, scratch):
     rows = [tuple(r) for r in report.collect()]
     assert rows[:2] == [("fox", 3, 1), ("quick", 2, 2)] and len(rows) == 7
     parts = [f for f in os.listdir(f"{scratch}/agg") if f.startswith("part-")]
-    # Spark writes no file for an empty partition, so seven words fill seven of the ten parts.
-    assert len(parts) == 7
+    assert len(parts) == 10
     again = jobs.rerank_saved_word_counts(spark, f"{scratch}/agg", f"{scratch}/report2")
     assert [tuple(r) for r in again.collect()] == rows
 
@@ -147,3 +147,33 @@ def test_legacy_report_files(spark, scratch):
     assert text_of["items_by_success_rate"] == ["7\t0.5"]
     for name in text_of:
         assert len([f for f in os.listdir(f"{scratch}/reports/{name}") if not f.startswith((".", "_"))]) == 1
+
+
+@pytest.mark.parametrize("n", [0, 3, 12])
+def test_asked_number_of_part_files(spark, scratch, n):
+    rows = spark.range(n).selectExpr("concat('w', id) AS word", "id AS n")
+    for _ in range(2):  # the second write replaces the first
+        write_key_values(rows, f"{scratch}/agg", "word", "n", partitions=10)
+    assert len([f for f in os.listdir(f"{scratch}/agg") if f.startswith("part-")]) == 10
+    assert read_key_values(spark, f"{scratch}/agg").count() == n
+
+
+def test_any_key_survives_a_round_trip(spark, scratch):
+    rows = [("", 1), ("sku 1", 2), (" x ", 3)]
+    write_key_values(spark.createDataFrame(rows, "k string, v bigint"), f"{scratch}/agg", "k", "v")
+    assert sorted(map(tuple, read_key_values(spark, f"{scratch}/agg").collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("given", ["{0}/my agg", "file:{0}/my agg", "{0}/other/../my agg", "{0}"])
+def test_own_input_is_not_replaced(spark, scratch, given):
+    write_key_values(spark.createDataFrame([("a", 1)], "k string, v bigint"), f"{scratch}/my agg", "k", "v")
+    saved = read_key_values(spark, f"{scratch}/my agg", ("k", "v"))
+    with pytest.raises(ValueError, match="refusing"):
+        write_key_values(saved, given.format(scratch), "k", "v")
+    assert saved.count() == 1
+
+
+def test_item_without_an_id_goes_through_the_job(spark, scratch):
+    write(f"{scratch}/clicks/a.dat", "1,2014-04-01T10:00:00Z,,S\n")
+    report = jobs.top_items_in_month_job(spark, f"{scratch}/clicks", f"{scratch}/agg", f"{scratch}/report")
+    assert [tuple(r) for r in report.collect()] == [("", 1, 1)]
