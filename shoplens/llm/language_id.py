@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words are runs of letters; combining marks stay with them.
@@ -28,7 +28,7 @@ START, END = "\x02", "\x03"
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
-#: Documents per language that a model learns from.
+#: Expected number of documents per language that a model learns from.
 TRAINING_DOCS = 4000
 #: Standard errors above a language's usual bits per character at which a text is rejected, and bits always allowed.
 REJECT_ERRORS = 6.0
@@ -160,21 +160,18 @@ class Identifier:
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
           per_language: int = TRAINING_DOCS) -> Identifier:
-    """Learn from the whole texts of up to ``per_language`` documents of each language.
+    """Learn from the whole texts of about ``per_language`` documents of each language, or of all if there are fewer.
 
-    The documents are those with the smallest hashes of their keys.  Words
+    Hashes of their keys decide which documents these are.  Words
     and then n-grams are counted across the cluster; only the n-gram counts,
     whose number the sample bounds, come to the driver.  Rows without a text
     or a language are left out; without any row nothing is learnt, and every
     text is then rejected as ``und``.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key)).alias("order"))
-    first = Window.partitionBy("lang").orderBy("order")
-    sample = (
-        docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= per_language)
-    )
+    docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    sizes = docs.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
+    sample = docs.join(sizes, "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share") * (1 << 30))
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_LETTERS), F.lit(0))).alias("word"))
         .groupBy("lang", "word").count()

@@ -155,14 +155,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     fields = {"n": "long", "set": "binary", "bands": "array<long>", "bits": "array<long>"}
     sketches = text_rows(docs, key, text, fields, sketch).checkpoint()
-    sets = sketches.where("n > 0").groupBy("set").agg(F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+    sets = sketches.where("n > 0").groupBy("set").agg(
+        F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.first("n").alias("n")
+    )
 
     # Members of bands that more than one set has.
     members = sets.select("set", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where("count > 1").select("band")
     members = members.join(shared, "band", "left_semi").checkpoint()
     nodes = members.select("set").distinct()
-    bits = sets.select("set", "bits").join(nodes, "set").checkpoint()
+    bits = sets.select("set", "bits", "n").join(nodes, "set").checkpoint()
 
     # Full sets of the members only, from the text of one document for each.
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -178,18 +180,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .select("set", "hashes").dropDuplicates(["set"]).checkpoint()
     )
 
-    # A quarter of the bands joins nearly all that belong together; the rest is left to _still_apart.
-    some = members.where(F.pmod("band", F.lit(4)) == 0)
-    hubs = some.groupBy("band").agg(F.min_by("set", F.xxhash64("set", "band")).alias("hub"))
-    first = some.join(hubs, "band").where(F.col("set") != F.col("hub")).select(
-        F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")
-    ).distinct()
-    links = _confirmed(first, full_sets, bits, similarity).checkpoint()
-    roots = connected_components(links)
-
-    more = _confirmed(_still_apart(members, roots, bits, similarity), full_sets, bits, similarity).checkpoint()
+    # First a quarter of the bands, then all of them for the few that are still apart.
+    links, roots = None, None
+    for some in (members.where(F.pmod("band", F.lit(4)) == 0), members):
+        more = _confirmed(_with_hubs(_placed(some, roots)), full_sets, bits, similarity).checkpoint()
+        links = more if links is None else links.union(more)
+        roots = connected_components(links)
+    more = _confirmed(_still_apart(_placed(members, roots), bits, similarity), full_sets, bits, similarity).checkpoint()
     if not more.isEmpty():
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        roots = connected_components(links.union(more))
 
     grouped = sketches.select("key", "n", "set").join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set")))
@@ -201,20 +200,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
 
 
-def _still_apart(members: DataFrame, roots: DataFrame, bits: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that share a band but not yet a component, and may be similar: (a, b)."""
-    placed = members.select("band", "set").join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "band", "set", F.coalesce("root", "set").alias("root")
+def _placed(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Members of bands that hold more than one component: (band, set, root, main, hub).
+
+    ``main`` is the band's largest component, and ``hub`` one of its members
+    there.  Without ``roots`` every set is a component of its own.
+    """
+    placed = members.withColumn("root", F.col("set")) if roots is None else (
+        members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    )
+    parts = placed.groupBy("band", "root").agg(
+        F.count(F.lit(1)).alias("size"), F.min_by("set", F.xxhash64("set", "band")).alias("hub")
     )
-    parts = placed.groupBy("band", "root").count()
-    largest = parts.groupBy("band").agg(
-        F.count(F.lit(1)).alias("parts"), F.max(F.struct("count", "root")).alias("most")
-    ).where("parts > 1").select("band", F.col("most.root").alias("main"))
-    apart = placed.join(largest, "band").join(bits, "set").checkpoint()
-    others = apart.select("band", F.col("set").alias("b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"))
+    most = F.max(F.struct("size", F.xxhash64("root", "band").alias("order"), "root", "hub"))
+    largest = parts.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), most.alias("most")).where("parts > 1")
+    return placed.select("band", "set", "root").join(
+        largest.select("band", F.col("most.root").alias("main"), F.col("most.hub").alias("hub")), "band"
+    )
+
+
+def _with_hubs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set outside a band's largest component and that component's hub."""
+    return placed.where(F.col("root") != F.col("main")).select(
+        F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")
+    ).distinct()
+
+
+def _still_apart(placed: DataFrame, bits: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that share a band but not yet a component, and may be similar."""
+    apart = placed.join(bits, "set").checkpoint()
+    others = apart.select("band", F.col("set").alias("b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"), F.col("n").alias("n_b"))
+    # Sets of very different sizes cannot be similar.
+    sizes = 100 * F.least("n", "n_b") >= similarity * F.greatest("n", "n_b")
     pairs = (
-        apart.where(F.col("root") != F.col("main")).select("band", F.col("set").alias("a"), "root", F.col("bits").alias("bits_a"))
+        apart.where(F.col("root") != F.col("main")).select("band", F.col("set").alias("a"), "root", "n", F.col("bits").alias("bits_a"))
         .join(others, "band")
-        .where((F.col("root") != F.col("root_b")) & (estimate("bits_a", "bits_b") >= least_estimate(similarity)))
+        .where(sizes & (F.col("root") != F.col("root_b")) & (estimate("bits_a", "bits_b") >= least_estimate(similarity)))
     )
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
