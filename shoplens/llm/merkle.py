@@ -96,13 +96,13 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def same(a: str, b: str) -> Column:
         return F.col(f"{a}key").eqNullSafe(F.col(f"{b}key")) & (F.col(f"{a}version") == F.col(f"{b}version"))
 
-    given = docs.distinct().alias("d").join(
+    given = docs.join(
         asked.select(F.col("key").alias("of_key"), F.col("version").alias("of_version"), "for_key", "for_version", "half"),
         same("", "of_"),
     ).select(
         "for_key", "for_version", F.expr("substring(text, 1, half)").alias("start"),
         fingerprint(F.col("text")).alias("next_fingerprint"),
-    )
+    ).dropDuplicates(["for_key", "for_version"])
     n = F.length("text")
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 2)"), F.col("start"))
     return (
