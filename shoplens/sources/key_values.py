@@ -75,17 +75,22 @@ def write_key_values(
     """
     refuse_own_input(df, path)
     lines = key_value_lines(df, key, value)
-    if partitions is None:
-        lines.write.mode("overwrite").text(path)
-        return
-    # Spark's text writer leaves out empty partitions; the plain Hadoop writer does not, but
-    # wants a new folder.  So the old one is replaced by an empty one, which makes room for it.
-    spark = df.sparkSession
-    lines.limit(0).write.mode("overwrite").text(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    strings = getattr(lines.repartition(partitions)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    strings.toJavaRDD().saveAsTextFile(path)
+    if partitions is not None:
+        lines = lines.repartition(partitions)
+    lines.write.mode("overwrite").text(path)
+    if partitions is not None:
+        _add_empty_parts(df.sparkSession, path, partitions)
+
+
+def _add_empty_parts(spark: SparkSession, path: str, partitions: int) -> None:
+    """Create the part files that Spark leaves out because their partitions are empty."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = {status.getPath().getName()[:10] for status in files.listStatus(folder)}
+    for name in (f"part-{i:05d}" for i in range(partitions)):
+        if name not in written:
+            files.create(hadoop.Path(folder, f"{name}-empty.txt")).close()
 
 
 def parse_key_values(
