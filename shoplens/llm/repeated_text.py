@@ -7,13 +7,15 @@ start at every place are far too many to bring together, so:
 1. Each string is named by an anchor, the piece of 32 bytes in it with the
    smallest hash.  Equal strings have equal anchors, and neighbouring strings
    mostly share theirs, so a run of about 35 strings needs one row.
-2. Only runs whose anchor occurs more than once are cut out of the texts.
-3. Runs with one anchor meet in one task, which sorts their suffixes
-   (``suffix_sort``) and so finds all but the first of equal strings.
-
-An anchor inside a very common passage has too many runs for one task.  The
-strings of those runs are brought together by their own digests instead, and
-counted down to the first before they are shuffled.
+2. Of runs with the same bytes all but the first go as a whole, which settles
+   most copies without moving any text.
+3. Only runs that share an anchor but differ are cut out of the texts.  They
+   meet in one task, which sorts their suffixes (``suffix_sort``) and so finds
+   all but the first of equal strings.
+
+An anchor inside a very common passage has too many different runs for one
+task.  The strings of those runs are brought together by their own digests
+instead, and counted down to the first before they are shuffled.
 """
 
 from __future__ import annotations
@@ -24,18 +26,19 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from shoplens.llm.rows import text_rows
+from shoplens.llm.rows import saved, text_rows
 from shoplens.llm.suffix_sort import Hashes, repeated
-from shoplens.operators.ranking import require_checkpoint_dir
 
 LENGTH = 100
 ANCHOR = 32
 #: A run has fewer strings than this: all of them hold its anchor.
 RUN = 128
-#: Runs per anchor above which strings are compared by their digests.
+#: Different runs per anchor above which strings are compared by their digests.
 COMMON = 5_000
 #: Bytes of runs that a task sorts at once, and groups of anchors per shuffle partition.
 BLOCK = 1 << 21
@@ -45,11 +48,12 @@ BASE = 0xD1342543DE82EF95
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def runs(text: str, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of a text's strings, and for each run its first start times ``RUN`` plus its size."""
-    data = np.frombuffer(text.encode(), np.uint8)
+def runs(text: str, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of a text's strings: anchor, hash of all bytes, and first start times ``RUN`` plus size."""
+    text = text.encode()
+    data = np.frombuffer(text, np.uint8)
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     hashes = Hashes(data, BASE)
     least = (hashes.sums[anchor:] - hashes.sums[:-anchor]) * hashes.inverse[:-anchor]
     least = (least ^ (least >> np.uint64(32))) * MIX
@@ -67,11 +71,13 @@ def runs(text: str, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndar
     alone = np.arange(1, len(least)) & 0xFFFF >= 0x10000 - length
     changes = np.append(0, np.flatnonzero((least[1:] != least[:-1]) | alone) + 1)
     sizes = np.diff(np.append(changes, len(least)))
-    return (least[changes] >> np.uint64(16)).astype(np.int64), changes * RUN + sizes
+    ends = changes + sizes + length - 1
+    contents = [xxhash.xxh3_64_intdigest(text[i:j]) for i, j in zip(changes.tolist(), ends.tolist())]
+    return (least[changes] >> np.uint64(16)).astype(np.int64), np.array(contents, np.uint64).view(np.int64), changes * RUN + sizes
 
 
 def _sorted_runs(table: pa.Table, length: int) -> pa.Table:
-    """Repeated strings among runs that came together: (key, version, start, size) of each stretch of starts."""
+    """Repeated strings among runs that came together: (key, version, run) of each stretch of starts."""
     table = table.sort_by([("key", "ascending"), ("version", "ascending"), ("start", "ascending")])
     by_anchor = np.argsort(table["anchor"].to_numpy(), kind="stable")
     sizes = table["size"].to_numpy()
@@ -100,15 +106,13 @@ def _sorted_runs(table: pa.Table, length: int) -> pa.Table:
     rows, starts, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (rows, starts, counts))
     found = table.take(pa.array(rows))
     first = found["start"].to_numpy() + starts
-    return pa.table([found["key"], found["version"], pa.array(first), pa.array(counts)], ["key", "version", "start", "size"])
+    return pa.table([found["key"], found["version"], pa.array(first * RUN + counts)], ["key", "version", "run"])
 
 
-def _cut(data: bytes, ranges: list[dict], length: int) -> tuple[bytes, int]:
-    """What is left of ``data`` without the strings of the given starts, and the number of stretches removed."""
-    edge = np.zeros(len(data) + 1, np.int64)
-    for r in ranges:
-        edge[r["start"]] += 1
-        edge[r["start"] + r["size"] + length - 1] -= 1
+def _cut(data: bytes, runs: np.ndarray, length: int) -> tuple[bytes, int]:
+    """What is left of ``data`` without the strings of the given runs, and the number of stretches removed."""
+    start, size = runs // RUN, runs % RUN
+    edge = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + size + length - 1, minlength=len(data) + 1)
     gone = np.cumsum(edge[:-1]) > 0
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int((gone & ~np.append(False, gone[:-1])).sum())
 
@@ -123,17 +127,24 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     keys come after all others.  Rows with equal keys are ordered by a hash of
     their texts; rows equal in both count as one document.
     """
-    require_checkpoint_dir(docs)
     ids = ["key", "version"]
     docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.withColumn("version", F.xxhash64("text"))
     named = docs.select(F.struct("key", "version").alias("id"), "text")
-    anchors = text_rows(named, "id", "text", {"anchor": "long", "run": "long"}, lambda t: runs(t, length))
-    shared = anchors.groupBy("anchor").count().where("count > 1")
-    wanted = (
-        anchors.join(shared, "anchor").groupBy("key")
-        .agg(F.collect_list(F.struct("anchor", "run", (F.col("count") > COMMON).alias("common"))).alias("runs"))
-        .select("key.key", "key.version", "runs").checkpoint()
+    fields = {"anchor": "long", "content": "long", "run": "long"}
+    anchors = text_rows(named, "id", "text", fields, lambda t: runs(t, length)).select("key.*", *fields)
+    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    members = saved(anchors.join(shared, "anchor"))
+
+    place = F.struct(F.col("key").isNull().alias("last"), "key", "version", "run")
+    firsts = saved(members.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
+    copied = firsts.where("copies > 1").select("anchor", "content", "first")
+    copies = members.join(copied, ["anchor", "content"]).where(~place.eqNullSafe(F.col("first"))).select(*ids, "run")
+
+    different = firsts.groupBy("anchor").count().where("count > 1")
+    wanted = saved(
+        firsts.join(different, "anchor").select("first.*", "anchor", (F.col("count") > COMMON).alias("common"))
+        .groupBy(*ids).agg(F.collect_list(F.struct("anchor", "run", "common")).alias("runs"))
     )
 
     def joined(table: DataFrame, how: str = "inner") -> DataFrame:
@@ -141,26 +152,24 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         same = F.col("key").eqNullSafe(F.col("of_key")) & (F.col("version") == F.col("of_version"))
         return docs.join(table, same, how)
 
-    start, size = (lambda r: F.floor(r["run"] / RUN)), (lambda r: r["run"] % RUN)
-
     def runs_of(common: bool) -> DataFrame:
         """Runs with their bytes: (key, version, anchor, start, size, data)."""
         some = wanted.withColumn("runs", F.filter("runs", lambda r: r["common"] == F.lit(common))).where(F.size("runs") > 0)
         data = F.col("text").cast("binary")
 
         def piece(r: Column) -> Column:
+            start, size = F.floor(r["run"] / RUN), r["run"] % RUN
             return F.struct(
-                r["anchor"].alias("anchor"), start(r).alias("start"), size(r).alias("size"),
-                F.substring(data, (start(r) + 1).cast("int"), (size(r) + length - 1).cast("int")).alias("data"),
+                r["anchor"].alias("anchor"), start.alias("start"), size.alias("size"),
+                F.substring(data, (start + 1).cast("int"), (size + length - 1).cast("int")).alias("data"),
             )
 
         return joined(some).dropDuplicates(ids).select(*ids, F.inline(F.transform("runs", piece)))
 
-    ranges_type = docs.select(*ids, F.lit(0).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("size")).schema
     n_groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rare = (
         runs_of(False).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).alias("group"))
-        .applyInArrow(lambda table: _sorted_runs(table, length), ranges_type)
+        .applyInArrow(lambda table: _sorted_runs(table, length), copies.schema)
     )
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,29 +179,26 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("key").take(places), batch.column("version").take(places),
-                        pa.array(np.arange(first, first + n)),
+                        pa.array(np.arange(first, first + n) * RUN + 1),
                         pa.array([blake2b(data[j : j + length], digest_size=16).digest() for j in range(n)], pa.binary()),
                     ],
-                    [*ids, "start", "string"],
+                    [*ids, "run", "string"],
                 )
 
-    strings = runs_of(True).mapInArrow(
-        digests, docs.select(*ids, F.lit(0).cast("bigint").alias("start"), F.lit(b"").alias("string")).schema
-    )
-    place = F.struct(F.col("key").isNull().alias("last"), "key", "version", "start")
-    firsts = strings.groupBy("string").agg(F.min(place).alias("first"))
-    common = strings.join(firsts, "string").where(~place.eqNullSafe(F.col("first"))).select(*ids, "start", F.lit(1).cast("bigint").alias("size"))
+    strings = runs_of(True).mapInArrow(digests, StructType([*copies.schema, StructField("string", BinaryType())]))
+    earliest = strings.groupBy("string").agg(F.min(place).alias("first"))
+    common = strings.join(earliest, "string").where(~place.eqNullSafe(F.col("first"))).select(*ids, "run")
 
-    found = rare.union(common).groupBy(*ids).agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    found = copies.union(rare).union(common).groupBy(*ids).agg(F.collect_list("run").alias("runs"))
 
     @F.pandas_udf("kept binary, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, ranges in batches:
+        for texts, found in batches:
             yield pd.DataFrame(
-                [(t.encode(), 0) if r is None else _cut(t.encode(), r, length) for t, r in zip(texts, ranges)],
+                [(t.encode(), 0) if r is None else _cut(t.encode(), r, length) for t, r in zip(texts, found)],
                 columns=["kept", "n_spans"],
             )
 
-    return joined(found, "left").select("key", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "ranges").alias("cut")).select(
+    return joined(found, "left").select("key", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "runs").alias("cut")).select(
         F.col("key").alias(key), "n_bytes", "cut.kept", "cut.n_spans"
     )

@@ -1,7 +1,8 @@
-"""Turn each document into any number of rows, with numpy or plain Python inside the tasks."""
+"""Rows made from documents with numpy or plain Python inside the tasks, and tables saved between steps."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.operators.ranking import require_checkpoint_dir
+
 TYPES = {
     "int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary(),
     "array<long>": pa.list_(pa.int64()),
@@ -51,3 +54,15 @@ def text_rows(
                 yield merged(batch.column(0), found)
 
     return docs.mapInArrow(run, schema)
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """The table, computed once and read from Parquet in the session's checkpoint folder.
+
+    It takes much less room there than a checkpoint, which keeps rows uncompressed.
+    """
+    require_checkpoint_dir(table)
+    spark = table.sparkSession
+    folder = f"{spark.sparkContext.getCheckpointDir()}/saved-{uuid.uuid4().hex}"
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
