@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.rows import text_rows
+from shoplens.llm.rows import saved, text_rows
 from shoplens.operators.ranking import require_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 
 #: 48 bands of 5 minima: of pairs at the least similarity, about two in a million share none.
-HASHES, BANDS, BAND_ROWS = 256, 48, 5
+HASHES, BANDS, BAND_ROWS = 512, 48, 5
 #: Low bits kept of each minimum, and the share of minima equal in them by chance.
 LOW_BITS = 4
 CHANCE = 2.0**-LOW_BITS
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     shared = members.groupBy("band").count().where("count > 1").select("band")
     members = members.join(shared, "band", "left_semi").checkpoint()
     nodes = members.select("set").distinct()
-    bits = sets.select("set", "bits", "n").join(nodes, "set").checkpoint()
+    bits = saved(sets.join(nodes, "set"))
 
     # Full sets of the members only, from the text of one document for each.
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -226,15 +226,16 @@ def _with_hubs(placed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _still_apart(placed: DataFrame, bits: DataFrame, similarity: int) -> DataFrame:
-    """Pairs (a, b) that share a band but not yet a component, and may be similar."""
-    apart = placed.join(bits, "set").checkpoint()
-    others = apart.select("band", F.col("set").alias("b"), F.col("root").alias("root_b"), F.col("bits").alias("bits_b"), F.col("n").alias("n_b"))
+def _still_apart(placed: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that share a band but not yet a component, and may be similar; each pair once."""
+    apart = saved(placed.join(sketches, "set"))
+    others = apart.select("band", *[F.col(name).alias(f"{name}_b") for name in ("set", "root", "n", "bits", "bands")])
     # Sets of very different sizes cannot be similar.
     sizes = 100 * F.least("n", "n_b") >= similarity * F.greatest("n", "n_b")
-    pairs = (
-        apart.where(F.col("root") != F.col("main")).select("band", F.col("set").alias("a"), "root", "n", F.col("bits").alias("bits_a"))
-        .join(others, "band")
-        .where(sizes & (F.col("root") != F.col("root_b")) & (estimate("bits_a", "bits_b") >= least_estimate(similarity)))
+    # Of two sets outside the largest component, each would find the other.
+    once = (F.col("root_b") == F.col("main")) | (F.col("set") < F.col("set_b"))
+    first_band = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("band")
+    pairs = apart.where(F.col("root") != F.col("main")).join(others, "band").where(
+        sizes & once & (F.col("root") != F.col("root_b")) & (estimate("bits", "bits_b") >= least_estimate(similarity)) & first_band
     )
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.col("set").alias("a"), F.col("set_b").alias("b"))
