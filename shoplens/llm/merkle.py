@@ -49,18 +49,26 @@ def fingerprint(text: Column, leaf_words: int = LEAF_WORDS) -> Column:
 
 def leaves(print_: Column) -> Column:
     """The distinct leaf digests of a fingerprint."""
-    return F.array_distinct(F.regexp_extract_all(print_, F.lit(r"(?<=[= ])[0-9A-F]{8}"), F.lit(0)))
+    return F.array_distinct(F.regexp_extract_all(print_, F.lit("[= ]([0-9A-F]{8})"), F.lit(1)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Likeness of two fingerprints from 0 to 1: 1 for equal roots, else the share of leaves they have in common.
+def likeness(table: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add the likeness, from 0 to 1, of pairs of fingerprint columns: 1 for equal roots, else the share of leaves they have in common.
 
-    Two different texts without any word have a likeness of 0.
+    ``pairs`` maps new column names to the two columns each.  Two different
+    texts without any word have a likeness of 0.
     """
-    both = F.size(F.array_intersect(leaves(a), leaves(b)))
-    total = F.size(leaves(a)) + F.size(leaves(b))
-    equal = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
-    return F.when(equal, 1.0).when(total == 0, 0.0).otherwise(2.0 * both / total)
+    # Leaves are columns of their own, so Spark takes them from a fingerprint once.
+    used = sorted({name for pair in pairs.values() for name in pair})
+    table = table.withColumns({f"leaves of {name}": leaves(F.col(name)) for name in used})
+
+    def of(a: str, b: str) -> Column:
+        x, y = F.col(f"leaves of {a}"), F.col(f"leaves of {b}")
+        total = F.size(x) + F.size(y)
+        equal = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
+        return F.when(equal, 1.0).when(total == 0, 0.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / total)
+
+    return table.withColumns({name: of(*pair) for name, pair in pairs.items()}).drop(*[f"leaves of {name}" for name in used])
 
 
 def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -78,43 +86,28 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     hash of their texts; rows equal in both have the same next document and
     so the same result.  A document that stands alone is its own next one.
     """
-    docs = docs.select(
-        F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")
-    ).withColumn("version", F.xxhash64("text"))
+    docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # As one value, a key and a version can be compared even where the key is null.
+    docs = docs.select(F.struct("key", F.xxhash64("text").alias("version")).alias("name"), "text")
     half = F.floor(F.length("text") / 2).cast("int")
     places = number_in_order(
-        docs.select("key", "version", half.alias("half")).distinct(),
-        [F.desc_nulls_last("key"), F.asc("version")], "place",
+        docs.select("name", half.alias("half")).distinct(),
+        [F.desc_nulls_last("name.key"), F.asc("name.version")], "place",
     )
     last = places.agg(F.max("place")).scalar()
     # Each document is asked for the start of its text by the one before it.
     asked = places.select(
-        F.col("key").alias("for_key"), F.col("version").alias("for_version"), "half",
+        F.col("name").alias("for"), "half",
         F.when(F.col("place") == last, F.lit(1)).otherwise(F.col("place") + 1).alias("place"),
-    ).join(places.select("key", "version", "place"), "place").drop("place")
-
-    def same(a: str, b: str) -> Column:
-        return F.col(f"{a}key").eqNullSafe(F.col(f"{b}key")) & (F.col(f"{a}version") == F.col(f"{b}version"))
-
-    given = docs.join(
-        asked.select(F.col("key").alias("of_key"), F.col("version").alias("of_version"), "for_key", "for_version", "half"),
-        same("", "of_"),
-    ).select(
-        "for_key", "for_version", F.expr("substring(text, 1, half)").alias("start"),
-        fingerprint(F.col("text")).alias("next_fingerprint"),
-    ).dropDuplicates(["for_key", "for_version"])
-    n = F.length("text")
+    ).join(places.select(F.col("name").alias("of"), "place"), "place").drop("place")
+    given = docs.join(asked, F.col("name") == F.col("of")).select(
+        "for", F.expr("substring(text, 1, half)").alias("start"), fingerprint(F.col("text")).alias("next_fingerprint")
+    ).dropDuplicates(["for"])
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 2)"), F.col("start"))
-    return (
-        docs.join(given, same("", "for_"))
-        .select(
-            "key", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "next_fingerprint",
-            fingerprint(F.col("text")).alias("fingerprint"),
-        )
-        .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-        .select(
-            F.col("key").alias(key), "n_chars", "edited", "fingerprint", "edited_fingerprint",
-            likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-            likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-        )
-    )
+    prints = docs.join(given, F.col("name") == F.col("for")).select(
+        F.col("name.key").alias("key"), F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"),
+        "next_fingerprint", fingerprint(F.col("text")).alias("fingerprint"),
+    ).withColumn("edited_fingerprint", fingerprint(F.col("edited")))
+    return likeness(prints, {
+        "near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")
+    }).select(F.col("key").alias(key), "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
