@@ -34,16 +34,21 @@ def fingerprint(text: Column, leaf_words: int = LEAF_WORDS) -> Column:
     text = F.coalesce(text, F.lit(""))
     leaf = F.lit(rf"\S++(?:\s++\S++){{0,{leaf_words - 1}}}+")
 
+    def node(mark: str):
+        return lambda children: F.concat(_digest(children), F.lit(mark), children)
+
+    def nodes(children: Column, mark: str, between: str) -> Column:
+        """Digests of the nodes that have children, each before its children."""
+        # Each step binds its values to a lambda's variable; written out more than once, they would be computed as often.
+        return F.array_join(F.transform(F.filter(children, lambda one: one != ""), node(mark)), between)
+
     def paragraph(line: Column) -> Column:
-        leaves = F.array_join(F.transform(F.regexp_extract_all(line, leaf, F.lit(0)), _digest), " ")
-        return F.when(leaves != "", F.concat(_digest(leaves), F.lit("="), leaves))
+        return F.array_join(F.transform(F.regexp_extract_all(line, leaf, F.lit(0)), _digest), " ")
 
     def section(part: Column) -> Column:
-        # array_join leaves out nulls, here the lines without a word.
-        paragraphs = F.array_join(F.transform(F.split(part, "\n"), paragraph), ",")
-        return F.when(paragraphs != "", F.concat(_digest(paragraphs), F.lit(":"), paragraphs))
+        return nodes(F.transform(F.split(part, "\n"), paragraph), "=", ",")
 
-    sections = F.array_join(F.transform(F.split(text, r"\n[ \t\r]*+\n"), section), ";")
+    sections = nodes(F.transform(F.split(text, r"\n[ \t\r]*+\n"), section), ":", ";")
     return F.concat(F.sha2(text, 256), F.lit("|"), sections)
 
 
