@@ -3,10 +3,13 @@
 Boilerplate is rarely repeated letter for letter: dates, counts and names
 change.  As in a log parser, each line goes down a tree of fixed depth: first
 by its number of tokens, then by its leading tokens, with numbers, addresses
-and the like already written as ``*``.  In each leaf, a token that stands at
-the same place in too few documents is a variable field and becomes ``*``
-too.  What remains is the line's template.  A template that occurs in enough
-documents is boilerplate: its first document keeps it, all others lose it.
+and the like already written as ``*``.  A template's fixed tokens are about as
+common in their leaf as the template itself, and the values of its fields are
+rarer, however large the corpus.  So of each line, the most common tokens are
+fixed, as many as a template needs, and so are those as common as the rarest
+of them; the others become ``*`` too.  What remains is the line's template.  A
+template that occurs in enough documents is boilerplate: its first document
+keeps it, all others lose it.
 
 Only lines in leaves that enough documents reach are looked at further, and
 equal lines are counted together before anything is gathered by leaf.
@@ -61,19 +64,21 @@ def recurring_lines(
     tokens = shared.groupBy("leaf", "hash", "line").count().select(
         "leaf", "hash", "count", F.posexplode(F.split("line", " ")).alias("at", "token")
     )
-    fixed = (
+    common = (
         tokens.where(F.col("token") != "*").groupBy("leaf", "at", "token").agg(F.sum("count").alias("docs"))
-        .where(F.col("docs") >= least_docs).select("leaf", "at", "token", F.lit(True).alias("fixed"))
+        .where(F.col("docs") >= least_docs)
     )
     templates = (
-        tokens.join(fixed, ["leaf", "at", "token"], "left")
+        tokens.join(common, ["leaf", "at", "token"], "left")
         .groupBy("leaf", "hash")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("fixed"), F.struct("at", "token")))).alias("parts"),
-            F.count(F.lit(1)).alias("size"),
+            F.sort_array(F.collect_list(F.when(F.col("docs").isNotNull(), F.struct("docs", "at", "token"))), asc=False).alias("parts"),
+            F.ceil(least_fixed * F.count(F.lit(1))).cast("int").alias("needed"),
         )
-        .where(F.size("parts") >= least_fixed * F.col("size"))
-        .select("hash", F.xxhash64("leaf", "parts").alias("template"))
+        .where(F.size("parts") >= F.col("needed"))
+        .withColumn("least", F.element_at("parts", F.col("needed"))["docs"])
+        .withColumn("fixed", F.filter("parts", lambda part: part["docs"] >= F.col("least")))
+        .select("hash", F.xxhash64("leaf", F.array_sort(F.transform("fixed", lambda part: F.struct(part["at"], part["token"])))).alias("template"))
     )
     found = shared.select("key", "hash", "raw").join(templates, "hash")
     counts = (

@@ -216,6 +216,15 @@ def test_templates_with_variable_fields_are_dropped_but_once(spark):
             assert r.n_dropped == 0 and r.kept == r.text
 
 
+@pytest.mark.parametrize("size", [20, 300, 1000])
+def test_templates_with_recurring_field_values_are_dropped_at_any_size(spark, size):
+    r = random.Random(size)
+    rows = [(i, f"own{i} text\nThis message was sent by N{chr(97 + r.randrange(26))} from {r.choice(WORDS)} to all members of the list")
+            for i in range(size)]
+    found = line_templates.drop_recurring_lines(docs(spark, rows)).select("doc.doc_id", "n_dropped").collect()
+    assert {r.doc_id for r in found if r.n_dropped == 0} == {0}
+
+
 def test_operators_take_empty_tables(spark):
     none = docs(spark, ODD).limit(0)
     for result in (
