@@ -11,6 +11,10 @@ of them; the others become ``*`` too.  What remains is the line's template.  A
 template that occurs in enough documents is boilerplate: its first document
 keeps it, all others lose it.
 
+Lines that are equal letter for letter need no template, so they are counted
+as they are, however short.  Lines without a letter, such as brackets and
+numbers, always stay.
+
 Only lines in leaves that enough documents reach are looked at further, and
 equal lines are counted together before anything is gathered by leaf.
 """
@@ -28,9 +32,11 @@ from shoplens.operators.ranking import require_checkpoint_dir
 #: Leading tokens that, with the number of tokens, lead to a leaf.
 DEPTH = 3
 LEAST_DOCS = 5
+#: Shorter lines have no template.
 LEAST_TOKENS = 5
-#: Least share of a template's tokens that are not variable.
+#: Least share of a template's tokens that are fixed or masked, and least number of fixed ones.
 LEAST_FIXED = 0.7
+LEAST_WORDS = 2
 VARIABLE = re.compile(r"[0-9@]")
 
 
@@ -46,7 +52,7 @@ def recurring_lines(
 ) -> DataFrame:
     """Lines that each document should lose: (key, lost), their hashes, a row per document with any.
 
-    A line of fewer than ``least_tokens`` tokens is never dropped.
+    A line of fewer than ``least_tokens`` tokens is dropped only where it is equal letter for letter.
     """
     require_checkpoint_dir(docs)
 
@@ -73,14 +79,22 @@ def recurring_lines(
         .groupBy("leaf", "hash")
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("docs").isNotNull(), F.struct("docs", "at", "token"))), asc=False).alias("parts"),
-            F.ceil(least_fixed * F.count(F.lit(1))).cast("int").alias("needed"),
+            F.greatest(
+                F.ceil(least_fixed * F.count(F.lit(1))) - F.count_if(F.col("token") == "*"), F.lit(LEAST_WORDS)
+            ).cast("int").alias("needed"),
         )
         .where(F.size("parts") >= F.col("needed"))
         .withColumn("least", F.element_at("parts", F.col("needed"))["docs"])
         .withColumn("fixed", F.filter("parts", lambda part: part["docs"] >= F.col("least")))
         .select("hash", F.xxhash64("leaf", F.array_sort(F.transform("fixed", lambda part: F.struct(part["at"], part["token"])))).alias("template"))
     )
-    found = shared.select("key", "hash", "raw").join(templates, "hash")
+    equal = (
+        docs.select(F.col(key).alias("key"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
+        .where(F.col("line").rlike(r"\p{L}")).select("key", F.xxhash64("line").alias("raw"))
+    )
+    found = shared.select("key", "hash", "raw").join(templates, "hash").select("key", "raw", "template").union(
+        equal.select("key", "raw", F.col("raw").alias("template"))
+    )
     counts = (
         found.select("template", "key").distinct()
         .groupBy("template").agg(F.count(F.lit(1)).alias("docs"), F.min("key").alias("first"))

@@ -225,6 +225,12 @@ def test_templates_with_recurring_field_values_are_dropped_at_any_size(spark, si
     assert {r.doc_id for r in found if r.n_dropped == 0} == {0}
 
 
+def test_short_lines_and_lines_of_mostly_fields_are_dropped(spark):
+    rows = [(i, f"own{i} text\nAll rights reserved.\nUpdated {i} May 2024 at 10:{i + 30}\n}}\n12 13 14 15 16") for i in range(1, 8)]
+    found = line_templates.drop_recurring_lines(docs(spark, rows)).select("doc.doc_id", "kept", "doc.text").collect()
+    assert {r.doc_id: r.kept for r in found} == {i: text if i == 1 else f"own{i} text\n}}\n12 13 14 15 16" for i, text in rows}
+
+
 def test_operators_take_empty_tables(spark):
     none = docs(spark, ODD).limit(0)
     for result in (
