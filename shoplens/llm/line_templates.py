@@ -12,7 +12,8 @@ template that occurs in enough documents is boilerplate: its first document
 keeps it, all others lose it.
 
 Lines that are equal letter for letter need no template, so they are counted
-as they are, however short.  Lines without a letter, such as brackets and
+as they are, however short.  A long passage is no coincidence, so its second
+document already loses it.  Lines without a letter, such as brackets and
 numbers, always stay.
 
 Only lines in leaves that enough documents reach are looked at further, and
@@ -32,6 +33,8 @@ from shoplens.operators.ranking import require_checkpoint_dir
 #: Leading tokens that, with the number of tokens, lead to a leaf.
 DEPTH = 3
 LEAST_DOCS = 5
+#: Tokens from which an equal line is dropped from its second document on.
+LONG_TOKENS = 50
 #: Shorter lines have no template.
 LEAST_TOKENS = 5
 #: Least share of a template's tokens that are fixed or masked, and least number of fixed ones.
@@ -90,15 +93,16 @@ def recurring_lines(
     )
     equal = (
         docs.select(F.col(key).alias("key"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
-        .where(F.col("line").rlike(r"\p{L}")).select("key", F.xxhash64("line").alias("raw"))
+        .where(F.col("line").rlike(r"\p{L}"))
+        .select("key", F.xxhash64("line").alias("raw"), F.when(F.regexp_count("line", F.lit(r"\S++")) >= LONG_TOKENS, 2).otherwise(least_docs).alias("least"))
     )
-    found = shared.select("key", "hash", "raw").join(templates, "hash").select("key", "raw", "template").union(
-        equal.select("key", "raw", F.col("raw").alias("template"))
+    found = shared.select("key", "hash", "raw").join(templates, "hash").select("key", "raw", "template", F.lit(least_docs).alias("least")).union(
+        equal.select("key", "raw", F.col("raw").alias("template"), "least")
     )
     counts = (
-        found.select("template", "key").distinct()
-        .groupBy("template").agg(F.count(F.lit(1)).alias("docs"), F.min("key").alias("first"))
-        .where(F.col("docs") >= least_docs)
+        found.select("template", "key", "least").distinct()
+        .groupBy("template", "least").agg(F.count(F.lit(1)).alias("docs"), F.min("key").alias("first"))
+        .where(F.col("docs") >= F.col("least")).drop("least")
     )
     return (
         found.join(counts, "template")

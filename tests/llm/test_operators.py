@@ -231,6 +231,13 @@ def test_short_lines_and_lines_of_mostly_fields_are_dropped(spark):
     assert {r.doc_id: r.kept for r in found} == {i: text if i == 1 else f"own{i} text\n}}\n12 13 14 15 16" for i, text in rows}
 
 
+def test_long_equal_lines_are_dropped_from_their_second_document_on(spark):
+    passage, sentence = " ".join(prose(7, 60)), " ".join(prose(8, 12))
+    rows = [(i, f"own{i} text\n{passage}\n{sentence}") for i in (1, 2)]
+    found = line_templates.drop_recurring_lines(docs(spark, rows)).select("doc.doc_id", "kept").collect()
+    assert {r.doc_id: r.kept for r in found} == {1: rows[0][1], 2: f"own2 text\n{sentence}"}
+
+
 def test_operators_take_empty_tables(spark):
     none = docs(spark, ODD).limit(0)
     for result in (
