@@ -12,18 +12,18 @@ scored by their distinct words, so common words cost one look-up.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words are runs of letters; combining marks stay with them.
-LETTERS = re.compile(r"[^\W\d_]+")
-JAVA_LETTERS = r"[\p{L}\p{M}]+"
+LETTERS = r"[\p{L}\p{M}]+"
+WORD = regex.compile(LETTERS)
 START, END = "\x02", "\x03"
 ORDER = 4
 DISCOUNT = 0.75
@@ -136,7 +136,7 @@ class Identifier:
 
     def identify(self, texts: list[str]) -> list[tuple[str, float, float, bool]]:
         """Language, score, bits per character and acceptance of each text."""
-        split = [LETTERS.findall(text.lower()) for text in texts]
+        split = [WORD.findall(text.lower()) for text in texts]
         if len(self.place_of) > KEPT_WORDS:
             self.place_of, self.bits = {}, self.bits[:0]
         new = list({w for words in split for w in words if w not in self.place_of})
@@ -173,7 +173,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     sizes = docs.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     sample = docs.join(sizes, "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share") * (1 << 30))
     words = (
-        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_LETTERS), F.lit(0))).alias("word"))
+        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
         .groupBy("lang", "word").count()
     )
     whole = F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END))

@@ -188,6 +188,14 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.train(seen.limit(0)).identify(["kalomi"])[0][0] == "und"
 
 
+def test_words_keep_their_combining_marks(spark):
+    # Invented words in a script that writes vowels as marks.
+    r = random.Random(4)
+    make = lambda: " ".join("".join(r.choices(["कि", "लो", "मु", "ने", "स्त"], k=3)) for _ in range(60))
+    identifier = language_id.train(docs(spark, [(i, make(), "hi") for i in range(60)]))
+    assert all(identifier.identify([make()])[0][::3] == ("hi", True) for _ in range(20))
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), None, ["a", "b", "c", None][(i * i) % 4 if i % 3 else 0]) for i in range(3000)]
     rows += [(9001, None, None, "a"), (9002, "", None, "z"), (5, "w", None, "a"), (None, "w w", None, "b")]
