@@ -37,6 +37,12 @@ def entries_for(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, F.array(page(url))))
 
 
+def listed(entry: Column) -> Column:
+    """An entry as ``host`` and ``page`` write it: its host in lower case, its path as it is, without final slashes."""
+    path = F.regexp_replace(entry, "^[^/]*", "")
+    return F.concat(F.lower(F.substring_index(entry, "/", 1)), F.regexp_replace(path, "/+$", ""))
+
+
 def active_intervals(changes: DataFrame) -> DataFrame:
     """Intervals (list, entry, since, until) in which entries are active; ``until`` is exclusive, null if open.
 
@@ -45,7 +51,7 @@ def active_intervals(changes: DataFrame) -> DataFrame:
     from that day.  Rows with a null in any of the four columns are left out.
     """
     days = (
-        changes.select("list", F.lower("entry").alias("entry"), F.to_date("day").alias("day"), "added").dropna()
+        changes.select("list", listed(F.col("entry")).alias("entry"), F.to_date("day").alias("day"), "added").dropna()
         .groupBy("list", "entry", "day").agg(F.max("added").alias("added"))
     )
     later = Window.partitionBy("list", "entry").orderBy("day")

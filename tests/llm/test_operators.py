@@ -103,6 +103,14 @@ def test_dated_lists_apply_as_of_the_fetch(spark):
     assert url_lists.filter_captures(captures, changes.limit(0)).where("kept").count() == len(found)
 
 
+def test_listed_pages_keep_the_case_of_their_path(spark):
+    changes = spark.createDataFrame([("p", "Example.org/wiki/Main_Page/", date(2024, 1, 1), True)], "list string, entry string, day date, added boolean")
+    urls = ["http://example.ORG/wiki/Main_Page", "http://example.org/wiki/Main_Page/?q=1", "http://example.org/wiki/main_page"]
+    captures = spark.createDataFrame([(u, date(2024, 1, 2)) for u in urls], "url string, fetched date")
+    found = url_lists.filter_captures(captures, changes).select("capture.url", "kept").collect()
+    assert {r.url for r in found if not r.kept} == set(urls[:2])
+
+
 def test_token_ids_equal_the_library_and_decode_again(spark, vocabulary):
     r = random.Random(5)
     parts = ["the", " The", "é", "字", "😀", "  ", "\n", "\x1c", "\xa0", "'ll", "'s", "12", "==", "AKIA", "́", "<|endoftext|>", "\x00"]
