@@ -36,11 +36,10 @@ LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Digests of the usual lengths, in hexadecimal: MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512.
 DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
-#: UUIDs, and names or paths whose parts are all words, capitalised words or short numbers.
-IDENTIFIER = re.compile(
-    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|[/_=+-]*(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,8})(?:[/_=+-]+|(?=[A-Z0-9])|$))+"
-)
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+#: Form of names and paths: parts that are letters, capitalised letters or short numbers.
+IDENTIFIER = re.compile(r"[/_=+-]*(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,8})(?:[/_=+-]+|(?=[A-Z0-9])|$))+")
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CHARS_PER_TOKEN = 2.0
 
 
@@ -52,10 +51,13 @@ def vocabulary(rank_file: bytes) -> tiktoken.Encoding:
 
 
 def is_random(value: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
-    """Whether ``value`` has few characters per token and is no digest or identifier."""
-    if len(value) in DIGEST_LENGTHS and DIGEST.fullmatch(value) or IDENTIFIER.fullmatch(value):
+    """Whether ``value`` has few characters per token and is no digest, UUID or name made of words."""
+    def falls_apart(part: str) -> bool:
+        return len(part) < chars_per_token * len(encoding.encode_ordinary(part))
+
+    if len(value) in DIGEST_LENGTHS and DIGEST.fullmatch(value) or UUID.fullmatch(value) or not falls_apart(value):
         return False
-    return len(value) < chars_per_token * len(encoding.encode_ordinary(value))
+    return not IDENTIFIER.fullmatch(value) or any(map(falls_apart, PART.findall(value)))
 
 
 def find(text: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:

@@ -139,6 +139,16 @@ def test_secrets(spark, vocabulary):
     assert found.where("size(s) = 0 AND s IS NOT NULL").count() >= 3
 
 
+def test_random_strings_of_letters_in_one_case_are_secrets(vocabulary):
+    # Made-up keys.
+    r = random.Random(6)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"):
+        keys = ["".join(r.choices(letters, k=32)) for _ in range(200)]
+        assert sum(secret_scan.is_random(key, vocabulary) for key in keys) >= 180
+    for name in ("2024-01-15-10-30-45-123456", "MAX_RETRY_COUNT_PER_HOST_2", "getHTTPResponseCodeFromServer"):
+        assert not secret_scan.is_random(name, vocabulary)
+
+
 @pytest.mark.parametrize("common", [5000, 1])
 def test_repeated_text_equals_brute_force(spark, monkeypatch, common):
     monkeypatch.setattr(repeated_text, "COMMON", common)
