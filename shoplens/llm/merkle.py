@@ -53,12 +53,55 @@ def fingerprint(text: Column, leaf_words: int = LEAF_WORDS) -> Column:
 
 
 def leaves(print_: Column) -> Column:
-    """The distinct leaf digests of a fingerprint."""
-    return F.array_distinct(F.regexp_extract_all(print_, F.lit("[= ]([0-9A-F]{8})"), F.lit(1)))
+    """The leaf digests of a fingerprint, each as often as it occurs."""
+    return F.regexp_extract_all(print_, F.lit("[= ]([0-9A-F]{8})"), F.lit(1))
+
+
+def in_common(x: Column, y: Column) -> Column:
+    """Number of leaves that two arrays share, repeats included."""
+    both = F.sort_array(F.concat(F.transform(x, lambda leaf: F.concat(leaf, F.lit("+"))), F.transform(y, lambda leaf: F.concat(leaf, F.lit("-")))))
+
+    # Of equal leaves, those of x come first; each of y then takes one of them.
+    def step(seen: Column, one: Column) -> Column:
+        leaf, first = F.left(one, F.lit(8)), F.endswith(one, F.lit("+"))
+        left = F.when(leaf == seen["leaf"], seen["left"]).otherwise(0)
+        return F.struct(
+            leaf.alias("leaf"), F.when(first, left + 1).otherwise(F.greatest(left - 1, F.lit(0))).alias("left"),
+            (seen["common"] + F.when(~first & (left > 0), 1).otherwise(0)).alias("common"),
+        )
+
+    start = F.struct(F.lit("").alias("leaf"), F.lit(0).alias("left"), F.lit(0).alias("common"))
+    return F.aggregate(both, start, step, lambda seen: seen["common"])
+
+
+def differences(a: Column, b: Column) -> Column:
+    """Places ``section.paragraph``, from 1, at which two fingerprints differ.
+
+    The trees are compared from the root down, child by child in order, and
+    only below nodes with different digests.  Sections and paragraphs without
+    words have no node and are not counted.
+    """
+    def children(node: Column, between: str) -> Column:
+        return F.coalesce(F.split(node, between), F.array().cast("array<string>"))
+
+    def pairs(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda one, other: F.struct(one.alias("a"), other.alias("b")))
+
+    def differ(pair: Column) -> Column:
+        return ~F.left(pair["a"], F.lit(8)).eqNullSafe(F.left(pair["b"], F.lit(8)))
+
+    def below(pair: Column, section: Column) -> Column:
+        inner = pairs(*(children(F.substring(pair[side], 10, 2**31 - 1), ",") for side in ("a", "b")))
+        places = F.transform(inner, lambda one, at: F.when(differ(one), F.concat_ws(".", section + 1, at + 1)))
+        return F.when(differ(pair), F.filter(places, lambda place: place.isNotNull())).otherwise(F.array().cast("array<string>"))
+
+    sections = pairs(*(children(F.substring_index(one, "|", -1), ";") for one in (a, b)))
+    equal = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
+    return F.when(equal, F.array().cast("array<string>")).otherwise(F.flatten(F.transform(sections, below)))
 
 
 def likeness(table: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add the likeness, from 0 to 1, of pairs of fingerprint columns: 1 for equal roots, else the share of leaves they have in common.
+    """Add the likeness, from 0 to 1, of pairs of fingerprint columns: 1 for equal roots, else the share of leaves they have in common, repeats included.
 
     ``pairs`` maps new column names to the two columns each.  Two different
     texts without any word have a likeness of 0.
@@ -71,7 +114,7 @@ def likeness(table: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
         x, y = F.col(f"leaves of {a}"), F.col(f"leaves of {b}")
         total = F.size(x) + F.size(y)
         equal = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
-        return F.when(equal, 1.0).when(total == 0, 0.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / total)
+        return F.when(equal, 1.0).when(total == 0, 0.0).otherwise(2.0 * in_common(x, y) / total)
 
     return table.withColumns({name: of(*pair) for name, pair in pairs.items()}).drop(*[f"leaves of {name}" for name in used])
 
@@ -85,8 +128,8 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     all of it if it is shorter.
 
     Returns one row per row of ``docs``: the key, ``n_chars``, ``edited``,
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
-    ``near_next``.  A null text counts as empty; null keys come last.  Rows
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next``
+    and ``edited_at``, the places of the edit by ``differences``.  A null text counts as empty; null keys come last.  Rows
     with equal keys and different texts follow each other in the order of a
     hash of their texts; rows equal in both have the same next document and
     so the same result.  A document that stands alone is its own next one.
@@ -115,4 +158,7 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ).withColumn("edited_fingerprint", fingerprint(F.col("edited")))
     return likeness(prints, {
         "near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")
-    }).select(F.col("key").alias(key), "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    }).select(
+        F.col("key").alias(key), "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+        differences(F.col("fingerprint"), F.col("edited_fingerprint")).alias("edited_at"),
+    )

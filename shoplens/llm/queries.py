@@ -23,6 +23,7 @@ def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merkle.compare_with_next(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+        F.array_join("edited_at", ",").alias("edited_at"),
     )
 
 

@@ -180,6 +180,16 @@ def test_fingerprints(spark):
     assert alone.near_next == 1.0
 
 
+def test_fingerprints_count_repeats_and_locate_edits(spark):
+    line = "the same four words"
+    rows = [("\n".join([line] * 500), "\n".join([line] * 250 + [" ".join(prose(i, 4)) for i in range(250)])),
+            ("a\nb\n\nc\nd\n\ne", "a\nb\n\nc\nx\n\ne\nf"), ("a\n\nb", "a"), ("a", "a"), ("", "a")]
+    table = spark.createDataFrame(rows, "a string, b string").select(*[merkle.fingerprint(F.col(n)).alias(n) for n in "ab"])
+    found = merkle.likeness(table, {"near": ("a", "b")}).withColumn("at", merkle.differences(F.col("a"), F.col("b"))).collect()
+    assert [round(r.near, 3) for r in found] == [0.5, round(8 / 11, 3), round(2 / 3, 3), 1.0, 0.0]
+    assert [r["at"] for r in found] == [[f"1.{i}" for i in range(251, 501)], ["2.2", "3.2"], ["2.1"], [], ["1.1"]]
+
+
 def test_repetition_equals_brute_force():
     for text in [t or "" for _, t in ODD] + ["a b c d\na b c d\n\n\n# x", "x y z " * 30]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
