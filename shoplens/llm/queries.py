@@ -11,6 +11,7 @@ from shoplens.llm import language_id, line_templates, merkle, minhash, mixing, s
 from shoplens.llm import repeated_text as repeated_text_
 from shoplens.llm.byte_bpe import Tokenizer
 from shoplens.llm.repetition import repetition
+from shoplens.llm.source_divergence import source_divergence
 from shoplens.llm.words import n_words
 
 
@@ -105,3 +106,8 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and in which terms."""
+    return source_divergence(read(spark, tables_dir, "documents"))
