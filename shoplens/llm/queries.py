@@ -12,6 +12,7 @@ from shoplens.llm import repeated_text as repeated_text_
 from shoplens.llm.byte_bpe import Tokenizer
 from shoplens.llm.repetition import repetition
 from shoplens.llm.source_divergence import source_divergence
+from shoplens.llm.token_alignment import align_tokens
 from shoplens.llm.words import n_words
 
 
@@ -36,9 +37,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rank_file(folder: str | None = None) -> str:
-    """Path of the byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def rank_file() -> str:
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +116,9 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the sources of each language differ, and in which terms."""
     return source_divergence(read(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how usual its links are."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read(spark, tables_dir, "documents"), *files).withColumnRenamed("groups", "groups_sha256")
