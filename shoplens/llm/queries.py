@@ -12,6 +12,7 @@ from shoplens.llm import repeated_text as repeated_text_
 from shoplens.llm.byte_bpe import Tokenizer
 from shoplens.llm.repetition import repetition
 from shoplens.llm.source_divergence import source_divergence
+from shoplens.llm.text_likelihood import text_likelihood
 from shoplens.llm.token_alignment import align_tokens
 from shoplens.llm.words import n_words
 
@@ -122,3 +123,10 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies align in every document, and how usual its links are."""
     files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return align_tokens(read(spark, tables_dir, "documents"), *files).withColumnRenamed("groups", "groups_sha256")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under models that never saw a fifth of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    found = text_likelihood(read(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])

@@ -31,6 +31,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.byte_bpe import SPLIT
 from shoplens.llm.rows import saved
@@ -220,9 +221,7 @@ def align_texts(
                 yield pa.RecordBatch.from_arrays(columns, [*others, *MEASURES, "groups", "pairs", "times"])
 
     kinds = ", ".join([*(f"{name} long" for name in MEASURES), "groups string, pairs array<long>, times array<int>"])
-    schema = texts.select(others).schema
-    for field in texts.sparkSession.createDataFrame([], kinds).schema:
-        schema = schema.add(field)
+    schema = StructType([*texts.select(others).schema, *StructType.fromDDL(kinds)])
     return texts.select("text", *others).mapInArrow(run, schema)
 
 
