@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.folders import checkpointed
+
 ColumnLike = Column | str
 
 
@@ -74,7 +76,7 @@ def number_in_order(df: DataFrame, order: Sequence[ColumnLike], name: str = "pos
     and lineage is cut; the result is returned in report order.
     """
     require_checkpoint_dir(df)
-    ordered = df.orderBy(*_cols(order)).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*_cols(order)))
     return number_in_file_order(ordered, name)
 
 

@@ -6,6 +6,8 @@ that saved aggregate into a one-file report.  The second half is available
 on its own (``rerank_saved_*``): after a stop, a report can be rebuilt from
 the saved aggregate without reading the input again.
 
+The three folders must not overlap; a job checks that before it writes anything.
+
 Each job returns the written report read back as typed rows with ``pos``,
 its 1-based line number.  Any bad record or failed step raises.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.folders import refuse_overlap
 from shoplens.functions.measures import wrap_to_int32
 from shoplens.operators import commerce, ranking, text
 from shoplens.plans import reports
@@ -49,6 +52,7 @@ def top_words_job(
     The aggregate folder gets ``word<TAB>n`` for every word in ``partitions``
     part files.  Files whose names start with ``_`` or ``.`` are skipped.
     """
+    refuse_overlap(spark, input=input_path, aggregate=aggregate_path, report=report_path)
     counts = text.word_counts(text.words_of(read_text_corpus(spark, input_path)))
     write_key_values(counts, aggregate_path, "word", "n", partitions)
     return rerank_saved_word_counts(spark, aggregate_path, report_path, k)
@@ -73,6 +77,7 @@ def hours_by_revenue_job(
     spark: SparkSession, input_path: str, aggregate_path: str, report_path: str
 ) -> DataFrame:
     """Sum buy revenue per hour of day from buy log files; report hours largest first."""
+    refuse_overlap(spark, input=input_path, aggregate=aggregate_path, report=report_path)
     buys = read_buy_log(spark, input_path).select("ts", "price", "quantity")
     write_key_values(commerce.revenue_by_hour(buys), aggregate_path, "hour", "revenue")
     return rerank_saved_hour_revenue(spark, aggregate_path, report_path)
@@ -97,6 +102,7 @@ def top_items_in_month_job(
     k: int = 9,
 ) -> DataFrame:
     """Count clicks per item in ``month`` from click log files; report ranks ``k`` or better."""
+    refuse_overlap(spark, input=input_path, aggregate=aggregate_path, report=report_path)
     clicks = read_click_log(spark, input_path)
     ranking.require_checkpoint_dir(clicks)
     counts = reports.month_click_counts(clicks, month)
@@ -125,6 +131,7 @@ def items_by_success_rate_job(
     The aggregate folder gets ``item<TAB>rate`` for every item text in one
     part file; the report reads item ids as numbers.
     """
+    refuse_overlap(spark, input=input_path, aggregate=aggregate_path, report=report_path)
     events = read_mixed_log(spark, input_path)
     ranking.require_checkpoint_dir(events)
     rates = commerce.with_success_rate(commerce.item_event_counts(events))
@@ -161,6 +168,8 @@ def legacy_report_files(
     """
     from shoplens.sources.key_values import read_report_lines
 
+    for name, path in {"corpus": corpus_path, "buys": buy_path, "clicks": click_path, "mixed": mixed_path}.items():
+        refuse_overlap(spark, **{name: path}, output=output_path)
     base = output_path.rstrip("/")
     words = text.word_counts(text.words_of(read_text_corpus(spark, corpus_path)))
     write_ranked_report(

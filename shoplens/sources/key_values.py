@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens import folders
+from shoplens.folders import checkpointed, refuse_own_input
 from shoplens.operators.ranking import number_in_file_order, require_checkpoint_dir
 from shoplens.sources.text_files import read_lines
 
@@ -20,39 +22,6 @@ from shoplens.sources.text_files import read_lines
 LINE_PATTERN = "^([^\\t]*)\\t([^\\t]*)$"
 
 
-def _input_folders(df: DataFrame) -> list:
-    """Folders and files named when ``df``'s sources were opened, as Hadoop paths."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    found = []
-    for i in range(leaves.size()):
-        if leaves.apply(i).getClass().getSimpleName() == "LogicalRelation":
-            relation = leaves.apply(i).relation()
-            if relation.getClass().getSimpleName() == "HadoopFsRelation":
-                roots = relation.location().rootPaths()
-                found += [roots.apply(k) for k in range(roots.size())]
-    return found
-
-
-def refuse_own_input(df: DataFrame, path: str) -> None:
-    """Raise when writing ``df`` to ``path`` would delete some of its own input.
-
-    Both sides are resolved by their file systems, so a path with and without
-    its scheme, a relative path and one with blanks compare as equal.
-    """
-    spark = df.sparkSession
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def resolved(place) -> tuple[str, str]:
-        system = place.getFileSystem(conf)
-        return system.getUri().toString(), system.makeQualified(place).toUri().getPath().rstrip("/") + "/"
-
-    target_system, target = resolved(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
-    for folder in _input_folders(df):
-        system, source = resolved(folder)
-        if system == target_system and (source.startswith(target) or target.startswith(source)):
-            raise ValueError(f"refusing to replace {path}: the rows to write are read from {folder}")
-
-
 def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     """``(value)`` text lines ``key<TAB>value``; a null, a tab or a line end in either raises."""
     k = F.col(key).cast("string")
@@ -65,15 +34,18 @@ def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def write_key_values(
-    df: DataFrame, path: str, key: str, value: str, partitions: int | None = None
+    df: DataFrame, path: str, key: str, value: str, partitions: int | None = None,
+    read_from: Sequence[str] | None = None,
 ) -> None:
     """Save ``df`` as ``key<TAB>value`` part files in ``path``, replacing what was there.
 
     With ``partitions`` the rows are spread evenly over exactly that many
     part files, some of them empty if there are fewer rows; otherwise each
-    partition of ``df`` with any rows writes one.
+    partition of ``df`` with any rows writes one.  A folder that the rows come
+    from is never replaced; ``read_from`` names such folders where ``df`` was
+    checkpointed by the caller.
     """
-    refuse_own_input(df, path)
+    refuse_own_input(df, path, read_from)
     lines = key_value_lines(df, key, value)
     if partitions is not None:
         lines = lines.repartition(partitions)
@@ -84,13 +56,10 @@ def write_key_values(
 
 def _add_empty_parts(spark: SparkSession, path: str, partitions: int) -> None:
     """Create the part files that Spark leaves out because their partitions are empty."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    written = {status.getPath().getName()[:10] for status in files.listStatus(folder)}
+    written = {name[:10] for name in folders.names(spark, path)}
     for name in (f"part-{i:05d}" for i in range(partitions)):
         if name not in written:
-            files.create(hadoop.Path(folder, f"{name}-empty.txt")).close()
+            folders.create_empty(spark, f"{path.rstrip('/')}/{name}-empty.txt")
 
 
 def parse_key_values(
@@ -135,19 +104,22 @@ def write_ranked_report(
     value: str,
     order: Sequence[Column | str],
     small: bool = False,
+    read_from: Sequence[str] | None = None,
 ) -> None:
     """Save ``df`` as one ``key<TAB>value`` file ordered by ``order``, replacing ``path``.
 
     The sort runs across the cluster and its result is checkpointed; one task
     then only concatenates the sorted partitions into the single file.  With
-    ``small`` (a result of a few thousand rows) the sort runs in that task.
+    ``small`` (a result of a few thousand rows) the sort runs in that task.  A
+    folder that the rows come from is never replaced; ``read_from`` names such
+    folders where ``df`` was checkpointed by the caller.
     """
-    refuse_own_input(df, path)
+    refuse_own_input(df, path, read_from)
     if small:
         ordered = df.repartition(1).sortWithinPartitions(*order)
     else:
         require_checkpoint_dir(df)
-        ordered = df.orderBy(*order).checkpoint(eager=True).coalesce(1)
+        ordered = checkpointed(df.orderBy(*order)).coalesce(1)
     key_value_lines(ordered, key, value).write.mode("overwrite").text(path)
 
 

@@ -17,26 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+from shoplens import folders
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of the table at ``path``, ascending."""
-    fs, root, jvm = _hadoop_path(spark, path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+    found = [name for name in folders.names(spark, path) if name.startswith("version=")]
+    return sorted(
+        int(name.split("=", 1)[1]) for name in found if folders.exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS")
+    )
 
 
 def version_path(path: str, version: int) -> str:

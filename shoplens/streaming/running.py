@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens import folders
 from shoplens.operators import commerce, ranking, records, text
 from shoplens.sources.key_values import write_ranked_report
 from shoplens.sources.keyed_table import committed_versions, read_keyed_table, upsert_latest
@@ -54,9 +55,7 @@ def _start(
 
 def _refuse_lost_state(spark: SparkSession, table_path: str, checkpoint_path: str) -> None:
     """Raise when a new query would start counting from nothing over a table that already has totals."""
-    jvm = spark.sparkContext._jvm
-    metadata = jvm.org.apache.hadoop.fs.Path(checkpoint_path, "metadata")
-    started = metadata.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(metadata)
+    started = folders.exists(spark, f"{checkpoint_path.rstrip('/')}/metadata")
     if not started and committed_versions(spark, table_path):
         raise ValueError(
             f"{table_path} holds totals, but {checkpoint_path} is no query's checkpoint: "

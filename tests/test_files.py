@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from shoplens.operators import ranking
 from shoplens.plans import jobs
 from shoplens.sources import key_values, logs, text_files
 from shoplens.sources.key_values import read_key_values, write_key_values
@@ -177,3 +178,33 @@ def test_item_without_an_id_goes_through_the_job(spark, scratch):
     write(f"{scratch}/clicks/a.dat", "1,2014-04-01T10:00:00Z,,S\n")
     report = jobs.top_items_in_month_job(spark, f"{scratch}/clicks", f"{scratch}/agg", f"{scratch}/report")
     assert [tuple(r) for r in report.collect()] == [("", 1, 1)]
+
+
+JOBS = [jobs.top_words_job, jobs.hours_by_revenue_job, jobs.top_items_in_month_job, jobs.items_by_success_rate_job]
+
+
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("aggregate, report", [
+    ("agg", "in"), ("in", "report"), ("agg", "agg"), ("agg", "in/report"), ("agg", "."), ("agg", "agg/../in"), ("out/agg", "out"),
+])
+def test_jobs_refuse_folders_that_overlap_before_they_write(spark, scratch, job, aggregate, report):
+    write(f"{scratch}/in/a.dat", "1,2014-04-01T10:00:00Z,7,3,2\n")
+    with pytest.raises(ValueError, match="separate folders"):
+        job(spark, f"{scratch}/in", f"{scratch}/{aggregate}", f"{scratch}/{report}")
+    assert os.listdir(scratch) == ["in"] and os.listdir(f"{scratch}/in") == ["a.dat"]
+
+
+def test_report_never_replaces_the_source_of_a_checkpointed_table(spark, scratch):
+    source = f"{scratch}/counts"
+    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint").write.parquet(source)
+    ranked = ranking.sort_by_measure(spark.read.parquet(source), "v", "k")
+    by_caller = spark.read.parquet(source).checkpoint()
+    for rows, read_from in ((ranked, None), (by_caller, None), (by_caller, [source])):
+        with pytest.raises(ValueError, match="refusing"):
+            key_values.write_ranked_report(rows, source, "k", "v", ["v"], read_from=read_from)
+    # A new folder is always free; an old one if the rows are known to come from elsewhere.
+    key_values.write_ranked_report(by_caller, f"{scratch}/report", "k", "v", ["v"])
+    key_values.write_ranked_report(by_caller, f"{scratch}/report", "k", "v", ["k"], read_from=[source])
+    key_values.write_ranked_report(ranked, f"{scratch}/report", "k", "v", ["k"])
+    assert spark.read.parquet(source).count() == 2
+    assert [r.line for r in key_values.read_report_lines(spark, f"{scratch}/report").collect()] == ["a\t1", "b\t2"]
