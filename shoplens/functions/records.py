@@ -48,3 +48,8 @@ def wall_clock(text: Column) -> Column:
 def checked_long(text: Column) -> Column:
     """Text as a 64-bit integer; null when it is not one."""
     return text.try_cast("bigint")
+
+
+def whole_number(text: Column) -> Column:
+    """Text of digits, with or without a sign, as a 64-bit integer; null for any other text."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))

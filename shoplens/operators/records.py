@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.records import checked_long, field, record_fields, wall_clock
+from shoplens.functions.records import checked_long, field, record_fields, wall_clock, whole_number
 from shoplens.functions.text import TOKEN_SEPARATORS
 
 
@@ -116,3 +116,30 @@ def bad_records(click_lines: DataFrame, buy_lines: DataFrame, col: str = "line")
     return bad(click_lines, "clicks", click_problem).unionByName(
         bad(buy_lines, "buys", buy_problem)
     )
+
+
+def _with_good(records: DataFrame, columns: dict[str, Column], needed: list[str]) -> DataFrame:
+    typed = records.select("*", *[column.alias(name) for name, column in columns.items()])
+    good = F.lit(True)
+    for name in needed:
+        good = good & F.col(name).isNotNull()
+    return typed.withColumn("good", good)
+
+
+def typed_clicks(records: DataFrame) -> DataFrame:
+    """Records with the typed columns of a click, and ``good``: whether all but the category are there and valid."""
+    f = F.col("fields")
+    columns = {
+        "session_id": whole_number(field(f, 0)), "ts": wall_clock(field(f, 1)), "item_id": field(f, 2), "category": field(f, 3),
+    }
+    return _with_good(records, columns, ["session_id", "ts", "item_id"])
+
+
+def typed_buys(records: DataFrame) -> DataFrame:
+    """Records with the typed columns of a buy, and ``good``: whether all of them are there and valid."""
+    f = F.col("fields")
+    columns = {
+        "session_id": whole_number(field(f, 0)), "ts": wall_clock(field(f, 1)), "item_id": field(f, 2),
+        "price": whole_number(field(f, 3)), "quantity": whole_number(field(f, 4)),
+    }
+    return _with_good(records, columns, list(columns))

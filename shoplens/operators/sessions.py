@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.measures import checked_sum
 from shoplens.operators.commerce import with_revenue
 
 
@@ -16,7 +17,7 @@ def session_summary(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     """
     bought = with_revenue(buys.select("session_id", "ts", "price", "quantity")).groupBy("session_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.lit(0).cast("bigint").alias("clicks"),
-        F.lit(0).cast("bigint").alias("items_clicked"), F.count(F.lit(1)).alias("buys"), F.sum("revenue").alias("revenue"),
+        F.lit(0).cast("bigint").alias("items_clicked"), F.count(F.lit(1)).alias("buys"), checked_sum("revenue").alias("revenue"),
     )
     clicked = clicks.groupBy("session_id", "item_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("clicks"),
@@ -25,22 +26,22 @@ def session_summary(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     ).drop("item_id")
     return clicked.unionByName(bought).groupBy("session_id").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("clicks").alias("clicks"),
-        F.sum("items_clicked").alias("items_clicked"), F.sum("buys").alias("buys"), F.sum("revenue").alias("revenue"),
+        F.sum("items_clicked").alias("items_clicked"), F.sum("buys").alias("buys"), checked_sum("revenue").alias("revenue"),
     )
 
 
 def match_buys_to_clicks(buys: DataFrame, clicks: DataFrame) -> DataFrame:
     """Purchases with ``clicked_at``: the last click on the item in the session, not after the purchase.
 
-    Purchases that are equal in session, item and time share one look-up, and
-    the clicks found for each are brought down to the latest while joining,
-    so repeated rows on either side do not multiply.
+    Clicks and purchases of a session and item are put in order of time, clicks
+    first where times are equal, and each purchase takes the last click so far.
+    So the work grows with the rows and not with their pairs.
     """
     keys = ["session_id", "item_id"]
-    moments = buys.select(*keys, "ts").distinct()
-    found = (
-        moments.join(clicks.select(*keys, F.col("ts").alias("_click")).distinct(), keys)
-        .where(F.col("_click") <= F.col("ts"))
-        .groupBy(*keys, "ts").agg(F.max("_click").alias("clicked_at"))
+    rows = buys.select(*keys, F.struct(*buys.columns).alias("_buy"), F.col("ts").alias("_at"), F.lit(None).cast("timestamp_ntz").alias("_click"))
+    seen = clicks.select(*keys, "ts").distinct().select(
+        *keys, F.lit(None).cast(rows.schema["_buy"].dataType).alias("_buy"), F.col("ts").alias("_at"), F.col("ts").alias("_click")
     )
-    return buys.join(found, [*keys, "ts"], "left").select(*buys.columns, "clicked_at")
+    so_far = Window.partitionBy(*keys).orderBy("_at", F.col("_buy").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.when(F.col("session_id").isNotNull() & F.col("item_id").isNotNull() & F.col("_at").isNotNull(), F.max("_click").over(so_far))
+    return rows.unionByName(seen).withColumn("clicked_at", last).where("_buy IS NOT NULL").select("_buy.*", "clicked_at")

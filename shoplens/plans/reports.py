@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.measures import wrap_to_int32
+from shoplens.functions.measures import checked_sum, wrap_to_int32
 from shoplens.functions.text import DEFAULT_STOP_WORDS
 from shoplens.operators import approx, commerce, ranking, text
 
@@ -74,7 +74,7 @@ def top_items_in_month(clicks: DataFrame, month: int = 4, k: int = 9) -> DataFra
     return ranking.top_k_with_ties(month_click_counts(clicks, month), "clicks", "item_id", k)
 
 
-def top_items_within(per_item: DataFrame, group: str, k: int = 9) -> DataFrame:
+def top_items_within(per_item: DataFrame, group: str, k: int = 9, few_groups: bool = False) -> DataFrame:
     """``(group, item_id, clicks, rank)``: the items of each group ranked ``k`` or better.
 
     rank = 1 + items of the same group with strictly more clicks, so whole
@@ -86,13 +86,17 @@ def top_items_within(per_item: DataFrame, group: str, k: int = 9) -> DataFrame:
     2. items are kept when their count reaches their group's threshold;
     3. a rank is 1 + the kept items of the group with more clicks, read from
        a histogram of kept counts (at most ``k`` values per group).
+
+    With ``few_groups`` (months, say) the thresholds and ranks are sent to all
+    tasks whatever their estimated size; otherwise Spark decides by their size.
     """
+    small = F.broadcast if few_groups else lambda table: table
     by_count = Window.partitionBy(group).orderBy(F.desc("clicks"))
     leaders = per_item.withColumn("_i", F.row_number().over(by_count)).where(F.col("_i") <= k)
     thresholds = leaders.groupBy(F.col(group).alias("_group")).agg(
         F.when(F.count(F.lit(1)) >= k, F.min("clicks")).otherwise(F.lit(0)).alias("_least")
     )
-    kept = per_item.join(thresholds, F.col(group).eqNullSafe(F.col("_group"))).where(F.col("clicks") >= F.col("_least"))
+    kept = per_item.join(small(thresholds), F.col(group).eqNullSafe(F.col("_group"))).where(F.col("clicks") >= F.col("_least"))
     kept = kept.select(group, "item_id", "clicks")
     histogram = kept.groupBy(group, "clicks").agg(F.count(F.lit(1)).alias("_n"))
     above = by_count.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +105,7 @@ def top_items_within(per_item: DataFrame, group: str, k: int = 9) -> DataFrame:
         (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("bigint").alias("rank"),
     )
     same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("clicks") == F.col("_clicks"))
-    return kept.join(ranks, same).select(group, "item_id", "clicks", "rank")
+    return kept.join(small(ranks), same).select(group, "item_id", "clicks", "rank")
 
 
 def monthly_top_items(clicks: DataFrame, k: int = 9) -> DataFrame:
@@ -112,7 +116,7 @@ def monthly_top_items(clicks: DataFrame, k: int = 9) -> DataFrame:
         .groupBy("month", "item_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )
-    return top_items_within(per_item, "month", k)
+    return top_items_within(per_item, "month", k, few_groups=True)
 
 
 def top_items_in_month_by_category(clicks: DataFrame, month: int = 4, k: int = 9) -> DataFrame:
@@ -130,7 +134,7 @@ def hours_by_revenue_per_weekday(buys: DataFrame) -> DataFrame:
     There are at most 168 rows, so numbering them is a small step.
     """
     rows = commerce.with_revenue(commerce.with_hour_of_day(buys.select("ts", "price", "quantity")))
-    hours = rows.groupBy((F.weekday("ts") + 1).cast("int").alias("weekday"), "hour").agg(F.sum("revenue").alias("revenue"))
+    hours = rows.groupBy((F.weekday("ts") + 1).cast("int").alias("weekday"), "hour").agg(checked_sum("revenue").alias("revenue"))
     return ranking.number_small(hours, [F.desc_nulls_last("revenue"), F.asc("weekday"), F.asc("hour")])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import commerce, ranking, records, sessions, text
+from shoplens.operators import commerce, ranking, records, sessions, text, together
 from shoplens.plans import reports
 from shoplens.sources.lake import read_table
 
@@ -219,3 +219,8 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_buys_to_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase with the last earlier click on its item in the same session."""
     return sessions.match_buys_to_clicks(_buys(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+def items_clicked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item_id, other_item_id, sessions, pos)``: the ten items most often clicked in the same sessions as each item."""
+    return together.items_clicked_together(_clicks(spark, tables_dir), 10)

@@ -9,6 +9,7 @@ restarted query resumes from its checkpoint: no input row is lost or
 counted twice, and a replayed batch rewrites the same table version.
 """
 
+from shoplens.streaming.loading import load_logs, read_bad_records, read_loaded
 from shoplens.streaming.running import (
     parquet_stream,
     start_hours_by_revenue_from_files,
@@ -20,7 +21,10 @@ from shoplens.streaming.running import (
 )
 
 __all__ = [
+    "load_logs",
     "parquet_stream",
+    "read_bad_records",
+    "read_loaded",
     "start_hours_by_revenue_from_files",
     "start_item_click_counts",
     "start_revenue_by_hour",

@@ -47,6 +47,6 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     a, b = as_multiset(s_rows), as_multiset(d_rows)
     for x, y in zip(a, b):
         assert x == y, (x, y)
-    if "pos" in s_cols:
-        i = s_cols.index("pos")
+    i = s_cols.index("pos") if "pos" in s_cols else None
+    if i is not None and sorted(r[i] for r in d_rows) == list(range(1, len(d_rows) + 1)):  # one list, not one per group
         assert [r[i] for r in s_rows] == list(range(1, len(s_rows) + 1)), "rows not in report order"

@@ -35,6 +35,17 @@ def test_month_ranks_are_trimmed_before_the_shuffle(spark, small_tables):
     assert "BroadcastHashJoin" in plan
 
 
+def test_month_thresholds_are_broadcast_whatever_their_estimate(spark, small_tables):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = plan_text(tables.monthly_top_items(spark, small_tables))
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_top_words_is_a_bounded_top_k(spark, small_tables):
     assert "TakeOrderedAndProject" in plan_text(tables.top_words(spark, small_tables))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shoplens import streaming
 from shoplens.functions.records import wall_clock
-from shoplens.operators.sessions import match_buys_to_clicks
+from shoplens.operators import together
+from shoplens.operators.sessions import match_buys_to_clicks, session_summary
+from shoplens.operators.together import items_clicked_together
 from shoplens.plans import reports
 from shoplens.sources.keyed_table import read_keyed_table
 
@@ -77,3 +81,47 @@ def test_streams_go_on_after_a_stop_and_refuse_a_new_checkpoint(spark, scratch):
     assert read("items") == [("blue", 1), ("red", 2)]
     with pytest.raises(ValueError, match="holds totals"):
         run("second")
+
+
+@pytest.mark.parametrize("block_items", [1, 3, 500])
+def test_items_clicked_together_equal_brute_force(spark, block_items):
+    r = random.Random(5)
+    rows = [(r.randrange(12), r.choice(["a", "b", "00b", "c", "d", "é", "f", "g"])) for _ in range(60)] + [(99, "alone")]
+    sessions = {s: {i for t, i in rows if t == s} for s, _ in rows}
+    expected = []
+    for item in {i for _, i in rows}:
+        others = Counter(o for items in sessions.values() if item in items for o in items if o != item)
+        ranked = sorted(others.items(), key=lambda pair: (-pair[1], pair[0].encode()))[:3]
+        expected += [(item, other, n, i + 1) for i, (other, n) in enumerate(ranked)]
+    clicks = spark.createDataFrame(rows + [(None, "a"), (3, None)], "session_id bigint, item_id string")
+    found = items_clicked_together(clicks, 3, block_items)
+    assert sorted(tuple(row) for row in found.collect()) == sorted(expected)
+
+
+def test_pairs_of_a_large_session_are_made_in_many_tasks(spark):
+    clicks = spark.range(3000).select(F.lit(1).cast("bigint").alias("session_id"), F.col("id").cast("string").alias("item_id"))
+    assert together.pair_counts(clicks, 300).count() == 3000 * 2999 // 2
+    for side in together.in_blocks(clicks, 300):
+        groups = [r["count"] for r in side.groupBy("session_id", "block", "other_block").count().collect()]
+        assert len(groups) == 100 and max(groups) < 400
+
+
+def test_matching_makes_no_more_rows_than_it_is_given(spark):
+    """Ten thousand clicks and as many purchases of one item in one session."""
+    at = F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts")
+    rows = spark.range(10_000).select(F.lit(1).alias("session_id"), at, F.lit("a").alias("item_id"))
+    found = match_buys_to_clicks(rows, rows)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("clicked_at = ts").count() == 10_000
+
+
+def test_sums_fail_on_overflow_in_any_mode(spark):
+    buys = spark.createDataFrame([(1, datetime(2014, 4, 1), "a", 2**62, 1)] * 2, "session_id bigint, ts timestamp_ntz, item_id string, price bigint, quantity bigint")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for report in (reports.hours_by_revenue_per_weekday(buys), session_summary(buys, buys)):
+            with pytest.raises(Exception, match="overflow"):
+                report.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
