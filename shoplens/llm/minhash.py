@@ -12,10 +12,12 @@ enough.  Each distinct set is one node, however many documents have it.
 
 A band may be shared by a large family of copies, so its members are not
 paired with each other.  In some bands each is first compared with one of them,
-a different one in every band, which joins nearly all that belong together.  Only where
-members of a band are still apart are those outside the band's largest part
-compared with the rest.  Two sets that share a band thus end up in one
-component if they are similar, and each of them is compared with few others.
+a different one in every band, which joins nearly all that belong together.
+Where members of a band are still apart, each of those outside the band's largest
+component is compared with that component's members at once, the likeliest ones
+first, so no pair of sets becomes a row.  The few others are compared with each
+other in pairs.  Two sets that share a band thus end up in
+one component if they are similar.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +47,10 @@ LOW_BITS = 4
 CHANCE = 2.0**-LOW_BITS
 #: Standard errors by which an estimate may miss the least similarity.
 ESTIMATE_ERRORS = 4
+#: Sets of fewer shingles are compared without an estimate: their minima are few, so chance matches come together.
+SMALL_SET = 16
+#: Bytes of shingles on each side of a block in which sets are compared with a component.
+BLOCK_BYTES = 1 << 24
 
 _random = np.random.default_rng(20240229)
 FACTORS = (_random.integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -93,7 +100,8 @@ def bands(least: np.ndarray) -> np.ndarray:
 
 def low_bits(least: np.ndarray) -> np.ndarray:
     """The low bits of all minima: words with their first bits, then words with their second bits, and so on."""
-    planes = (least[None, :] >> np.arange(LOW_BITS, dtype=np.uint32)[:, None]) & np.uint32(1)
+    least = (least ^ (least >> np.uint32(15))) * np.uint32(0x2C1B3C6D)  # low bits alone follow those of the shingles
+    planes = ((least ^ (least >> np.uint32(12)))[None, :] >> np.arange(LOW_BITS, dtype=np.uint32)[:, None]) & np.uint32(1)
     return np.packbits(planes.astype(np.uint8)).view(np.int64)
 
 
@@ -112,6 +120,12 @@ def least_estimate(similarity: int) -> float:
     return share - ESTIMATE_ERRORS * (share * (1 - share) / HASHES) ** 0.5 / (1 - CHANCE)
 
 
+def _likely(a: str, b: str, similarity: int) -> Column:
+    """Whether the estimate, or the sets' small size, leaves two sets in question: ``n`` and ``bits`` with these endings."""
+    small = F.least(f"n{a}", f"n{b}") < SMALL_SET
+    return small | (estimate(f"bits{a}", f"bits{b}") >= least_estimate(similarity))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, bits: DataFrame, similarity: int) -> DataFrame:
     """Of the pairs (a, b) of sets, those that are similar enough by estimate and then by comparison."""
 
@@ -120,17 +134,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, bits: DataFrame, similarity: i
         for left, right in batches:
             out = []
             for x, y in zip(left, right):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * both >= similarity * (len(x) + len(y) - both))
+                out.append(alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), similarity))
             yield pd.Series(out, dtype=bool)
 
-    def of(table: DataFrame, name: str, value: str) -> DataFrame:
-        return table.select(F.col("set").alias(name), F.col(value).alias(f"{value}_{name}"))
+    def of(table: DataFrame, name: str, *values: str) -> DataFrame:
+        return table.select(F.col("set").alias(name), *[F.col(value).alias(f"{value}_{name}") for value in values])
 
     likely = (
-        pairs.join(of(bits, "a", "bits"), "a").join(of(bits, "b", "bits"), "b")
-        .where(estimate("bits_a", "bits_b") >= least_estimate(similarity)).select("a", "b")
+        pairs.join(of(bits, "a", "n", "bits"), "a").join(of(bits, "b", "n", "bits"), "b")
+        .where(_likely("_a", "_b", similarity)).select("a", "b")
     )
     full = likely.join(of(sets, "a", "hashes"), "a").join(of(sets, "b", "hashes"), "b")
     return full.where(similar("hashes_a", "hashes_b")).select("a", "b")
@@ -186,7 +198,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         more = _confirmed(_with_hubs(_placed(some, roots)), full_sets, bits, similarity).checkpoint()
         links = more if links is None else links.union(more)
         roots = connected_components(links)
-    more = _confirmed(_still_apart(_placed(members, roots), bits, similarity), full_sets, bits, similarity).checkpoint()
+    placed = _placed(members, roots).checkpoint()
+    more = _linked_to_components(placed, full_sets, bits, similarity).union(
+        _confirmed(_outside(placed, bits, similarity), full_sets, bits, similarity)
+    ).checkpoint()
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
@@ -226,16 +241,73 @@ def _with_hubs(placed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _still_apart(placed: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
-    """Pairs (a, b) that share a band but not yet a component, and may be similar; each pair once."""
-    apart = saved(placed.join(sketches, "set"))
-    others = apart.select("band", *[F.col(name).alias(f"{name}_b") for name in ("set", "root", "n", "bits", "bands")])
+def alike(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
+    """Whether two sets, given as sorted hashes, are similar enough."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= similarity * (len(a) + len(b) - both)
+
+
+def similar_members(members: list[tuple], others: list[tuple], similarity: int) -> Iterator[tuple[int, int]]:
+    """Places (other, member) of a similar member for each of ``others`` that has one.  A set is (hashes, low bits).
+
+    The likeliest members by estimate are compared first, so most sets that have a similar member find it at once.
+    """
+    sizes = np.array([len(hashes) for hashes, _ in members])
+    bits = np.stack([bits for _, bits in members]).reshape(len(members), LOW_BITS, -1)
+    for i, (hashes, own) in enumerate(others):
+        differ = np.bitwise_count(np.bitwise_or.reduce(bits ^ own.reshape(LOW_BITS, -1), axis=1)).sum(axis=1, dtype=np.int64)
+        share = (1 - differ / HASHES - CHANCE) / (1 - CHANCE)
+        smaller, larger = np.minimum(sizes, len(hashes)), np.maximum(sizes, len(hashes))
+        likely = ((share >= least_estimate(similarity)) | (smaller < SMALL_SET)) & (100 * smaller >= similarity * larger)
+        likely = np.flatnonzero(likely)
+        for member in likely[np.argsort(-share[likely], kind="stable")]:
+            if alike(members[member][0], hashes, similarity):
+                yield i, int(member)
+                break
+
+
+def _linked_to_components(placed: DataFrame, sets: DataFrame, bits: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) of sets outside a band's largest component with it, at most one for each block of members.
+
+    Both sides are dealt into blocks by their bytes, and each two blocks meet in a group of their own.
+    """
+    def blocks(inside: bool) -> tuple[DataFrame, DataFrame]:
+        some = placed.where((F.col("root") == F.col("main")) == inside).select("main", "set").distinct()
+        some = some.join(sets, "set").join(bits.select("set", "bits"), "set")
+        of = some.groupBy("main").agg(F.ceil(F.sum(F.octet_length("hashes")) / BLOCK_BYTES).cast("int").alias("blocks"))
+        return some, of.withColumnRenamed("blocks", "inside_blocks" if inside else "outside_blocks")
+
+    (inside, n_inside), (outside, n_outside) = blocks(True), blocks(False)
+    numbers = n_inside.join(n_outside, "main")
+
+    def dealt(some: DataFrame, own: str, other: str) -> DataFrame:
+        return some.join(numbers, "main").select(
+            "main", F.pmod(F.xxhash64("set"), f"{own}_blocks").cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other), "set", "hashes", "bits",
+        )
+
+    def read(table: pa.Table) -> list[tuple]:
+        hashes, bits = table.columns[-2:]
+        return [(np.frombuffer(h.as_py(), np.uint64), np.array(b.as_py())) for h, b in zip(hashes, bits)]
+
+    def compare(members: pa.Table, others: pa.Table) -> pa.Table:
+        found = list(similar_members(read(members), read(others), similarity)) if len(members) and len(others) else []
+        a, b = [i for i, _ in found], [member for _, member in found]
+        return pa.table({"a": others["set_"].take(pa.array(a, pa.int64())), "b": members["set"].take(pa.array(b, pa.int64()))})
+
+    members = dealt(inside, "inside", "outside")
+    others = dealt(outside, "outside", "inside").select(*members.columns).toDF(*[f"{name}_" for name in members.columns])
+    keys = ["main", "inside", "outside"]
+    return members.groupBy(*keys).cogroup(others.groupBy(*[f"{key}_" for key in keys])).applyInArrow(compare, "a binary, b binary")
+
+
+def _outside(placed: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) outside a band's largest component that are not in one component, and may be similar; each pair once."""
+    apart = saved(placed.where(F.col("root") != F.col("main")).select("band", "set", "root").join(sketches.select("set", "n", "bits"), "set"))
+    others = apart.select("band", *[F.col(name).alias(f"{name}_b") for name in ("set", "root", "n", "bits")])
     # Sets of very different sizes cannot be similar.
     sizes = 100 * F.least("n", "n_b") >= similarity * F.greatest("n", "n_b")
-    # Of two sets outside the largest component, each would find the other.
-    once = (F.col("root_b") == F.col("main")) | (F.col("set") < F.col("set_b"))
-    first_band = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("band")
-    pairs = apart.where(F.col("root") != F.col("main")).join(others, "band").where(
-        sizes & once & (F.col("root") != F.col("root_b")) & (estimate("bits", "bits_b") >= least_estimate(similarity)) & first_band
+    pairs = apart.join(others, "band").where(
+        sizes & (F.col("set") < F.col("set_b")) & (F.col("root") != F.col("root_b")) & _likely("", "_b", similarity)
     )
-    return pairs.select(F.col("set").alias("a"), F.col("set_b").alias("b"))
+    return pairs.select(F.col("set").alias("a"), F.col("set_b").alias("b")).distinct()
