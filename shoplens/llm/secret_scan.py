@@ -37,8 +37,8 @@ LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
-#: Form of names and paths: parts that are letters, capitalised letters or short numbers.
-IDENTIFIER = re.compile(r"[/_=+-]*(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,8})(?:[/_=+-]+|(?=[A-Z0-9])|$))+")
+#: Form of names and paths: parts that are letters, capitalised letters or numbers.
+IDENTIFIER = re.compile(r"[/_=+-]*(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++)(?:[/_=+-]+|(?=[A-Z0-9])|$))+")
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CHARS_PER_TOKEN = 2.0
 
