@@ -21,8 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words are runs of letters; combining marks stay with them.
-LETTERS = r"[\p{L}\p{M}]+"
+#: Words are runs of letters; combining marks stay with them, but make no word alone.
+LETTERS = r"\p{M}*+\p{L}[\p{L}\p{M}]*+"
 WORD = regex.compile(LETTERS)
 START, END = "\x02", "\x03"
 ORDER = 4
@@ -165,13 +165,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     Hashes of their keys decide which documents these are.  Words
     and then n-grams are counted across the cluster; only the n-gram counts,
     whose number the sample bounds, come to the driver.  Rows without a text
-    or a language are left out; without any row nothing is learnt, and every
+    or a language are left out, and the few languages' sizes are sent to all tasks; without any row nothing is learnt, and every
     text is then rejected as ``und``.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key)).alias("order"))
     docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = docs.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
-    sample = docs.join(sizes, "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    sample = docs.join(F.broadcast(sizes), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share") * (1 << 30))
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
         .groupBy("lang", "word").count()
@@ -181,7 +181,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     grams = (
         words.select("lang", "count", F.explode(F.transform(starts, lambda i: whole.substr(i, F.lit(ORDER)))).alias("gram"))
         .groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-        .orderBy("lang", "gram").toPandas()
+        .toPandas().sort_values(["lang", "gram"])
     )
     return Identifier({
         name: (list(part["gram"]), part["count"].to_numpy()) for name, part in grams.groupby("lang")
