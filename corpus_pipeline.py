@@ -29,7 +29,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without boilerplate lines; those that had nothing else go, others keep an up-to-date ``n_chars``."""
-    found = line_templates.drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("kept") != ""))
+    found = line_templates.drop_recurring_lines(docs, source="source").where((F.col("n_dropped") == 0) | F.col("kept").rlike(r"\S"))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
     return found.select(*[new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
 

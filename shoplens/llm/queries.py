@@ -96,7 +96,7 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
-    found = line_templates.drop_recurring_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = line_templates.drop_recurring_lines(read(spark, tables_dir, "documents").select("doc_id", "text", "source"), source="source")
     return found.select("doc.doc_id", F.col("kept").alias("text"), "n_dropped")
 
 

@@ -6,10 +6,12 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 from datetime import date
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -261,6 +263,66 @@ def test_templates_with_recurring_field_values_are_dropped_at_any_size(spark, si
     assert {r.doc_id for r in found if r.n_dropped == 0} == {0}
 
 
+@pytest.mark.parametrize("size", [100, 1000, 10_000])
+def test_ordinary_sentences_stay_and_notices_go_at_any_size(spark, size):
+    """An invented sentence that one text in 400 has, and a notice that one in 50 of one source has."""
+    rows = [
+        (i, f"own{i} text" + "\nShe smiled at him." * (i % 800 < 2) + "\nWrite to us for help." * (i % 100 in (6, 56))
+         + "\nMade by hand." * (i % 10 == 3), None, f"s{i % 2}")
+        for i in range(size)
+    ]
+    found = line_templates.drop_recurring_lines(docs(spark, rows), source="source").select("doc.doc_id", "kept", "doc.text").collect()
+    lost = {r.doc_id: set(r.text.split("\n")) - set(r.kept.split("\n")) for r in found}
+    assert all("She smiled at him." not in lines for lines in lost.values())
+    assert {i for i, lines in lost.items() if "Made by hand." in lines} == set(range(13, size, 10))
+    if size > 100:
+        assert {i for i, lines in lost.items() if "Write to us for help." in lines} == {i for i in range(7, size) if i % 100 in (6, 56)}
+
+
+def test_long_texts_with_many_lost_lines(spark):
+    lines = "\n".join(f"line {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)} here" for i in range(15_000))
+    found = line_templates.drop_recurring_lines(docs(spark, [(i, f"{lines}\nown{i} text") for i in range(6)])).select("doc.doc_id", "kept").collect()
+    assert {r.doc_id: len(r.kept) for r in found} == {i: len(lines) + 10 if i == 0 else 9 for i in range(6)}
+
+
+def test_scanning_for_secrets_ends_on_long_digit_strings(vocabulary):
+    started = time.monotonic()
+    secret_scan.find("9" * 10_000 + "_x_1_y " + "57782765273721557395704271573512345678_x_1_y", vocabulary)
+    assert time.monotonic() - started < 1
+
+
+def test_base_secrets_equal_a_plain_reading(vocabulary):
+    """Made-up assignments and keys, cut from random characters."""
+    r = random.Random(9)
+    parts = ["password", "Secret", "TOKEN", "api_key", "apikey", "=", ": ", " ", '"', "'", "AKIA", "A1B2C3D4E5F6G7H8", "0123456789abcdef", "x", "é", "/+", "zz-._", "\n"]
+    for _ in range(3000):
+        text, expected = "".join(r.choices(parts, k=12)), []
+        for order, (kind, pattern, part, least) in enumerate((
+            ("assign", r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+            ("access", r"(AKIA[A-Z0-9]+)", 1, 18), ("hex", r"([0-9a-f]+)", 1, 16),
+        )):
+            expected += [(m.start(), order, kind, m.end()) for m in re.finditer(pattern, text, re.ASCII) if len(m[part]) >= least]
+        found = [span for span in secret_scan.find(text, vocabulary) if span[0] != "random"]
+        assert found == [(kind, start, end) for start, _, kind, end in sorted(expected)]
+
+
+@pytest.mark.parametrize("text", ["❤️", "\u0301\u0302", "123 !?", "\ufe0f"])
+def test_texts_without_a_letter_have_no_language(text):
+    identifier = language_id.Identifier({"xx": (["\x02\x02\x02a", "\x02\x02a\x03"], np.array([3, 3]))})
+    assert identifier.identify([text])[0] == ("und", 0.0, None, False)
+
+
+def test_near_duplicates_of_short_sets_at_the_least_similarity(spark):
+    """Pairs that share exactly three quarters of their shingles, from 3 of 4 on."""
+    rows, shared = [], random.Random(11)
+    for i in range(300):
+        n = shared.choice([3, 6, 9, 12, 24, 48])
+        words = [f"w{i}x{j}" for j in range(n + 4)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + [f"new{i}y{j}" for j in range(n // 3)]))]
+    found = minhash.near_duplicates(docs(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_short_lines_and_lines_of_mostly_fields_are_dropped(spark):
     rows = [(i, f"own{i} text\nAll rights reserved.\nUpdated {i} May 2024 at 10:{i + 30}\n}}\n12 13 14 15 16") for i in range(1, 8)]
     found = line_templates.drop_recurring_lines(docs(spark, rows)).select("doc.doc_id", "kept", "doc.text").collect()
