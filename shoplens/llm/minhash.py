@@ -192,12 +192,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .select("set", "hashes").dropDuplicates(["set"]).checkpoint()
     )
 
-    # First a quarter of the bands, then all of them for the few that are still apart.
-    links, roots = None, None
-    for some in (members.where(F.pmod("band", F.lit(4)) == 0), members):
-        more = _confirmed(_with_hubs(_placed(some, roots)), full_sets, bits, similarity).checkpoint()
-        links = more if links is None else links.union(more)
-        roots = connected_components(links)
+    # A quarter of the bands joins nearly all sets that belong together; all bands show which are still apart.
+    some = members.where(F.pmod(F.col("band"), F.lit(4)) == 0)
+    links = _confirmed(_with_hubs(_placed(some, None)), full_sets, bits, similarity).checkpoint()
+    roots = connected_components(links)
     placed = _placed(members, roots).checkpoint()
     more = _linked_to_components(placed, full_sets, bits, similarity).union(
         _confirmed(_outside(placed, bits, similarity), full_sets, bits, similarity)
@@ -273,7 +271,7 @@ def _linked_to_components(placed: DataFrame, sets: DataFrame, bits: DataFrame, s
     """
     def blocks(inside: bool) -> tuple[DataFrame, DataFrame]:
         some = placed.where((F.col("root") == F.col("main")) == inside).select("main", "set").distinct()
-        some = some.join(sets, "set").join(bits.select("set", "bits"), "set")
+        some = saved(some.join(sets, "set").join(bits.select("set", "bits"), "set"))
         of = some.groupBy("main").agg(F.ceil(F.sum(F.octet_length("hashes")) / BLOCK_BYTES).cast("int").alias("blocks"))
         return some, of.withColumnRenamed("blocks", "inside_blocks" if inside else "outside_blocks")
 
@@ -288,7 +286,7 @@ def _linked_to_components(placed: DataFrame, sets: DataFrame, bits: DataFrame, s
 
     def read(table: pa.Table) -> list[tuple]:
         hashes, bits = table.columns[-2:]
-        return [(np.frombuffer(h.as_py(), np.uint64), np.array(b.as_py())) for h, b in zip(hashes, bits)]
+        return [(np.frombuffer(h.as_py(), np.uint64), np.array(b.as_py(), np.int64).view(np.uint64)) for h, b in zip(hashes, bits)]
 
     def compare(members: pa.Table, others: pa.Table) -> pa.Table:
         found = list(similar_members(read(members), read(others), similarity)) if len(members) and len(others) else []

@@ -7,7 +7,7 @@ import os
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from hashlib import sha256
 
@@ -20,7 +20,7 @@ from shoplens.llm import (
     components, language_id, line_templates, merkle, minhash, mixing, repeated_text, repetition, secret_scan, url_lists,
 )
 from shoplens.llm.byte_bpe import SPLIT, Tokenizer, load
-from shoplens.llm.queries import rank_file
+from shoplens.llm.queries import near_duplicates, rank_file, read
 from shoplens.llm.words import n_words
 
 # Extra columns carry names that the operators use themselves.
@@ -312,6 +312,47 @@ def test_texts_without_a_letter_have_no_language(text):
     assert identifier.identify([text])[0] == ("und", 0.0, None, False)
 
 
+def test_similar_members_are_those_of_a_plain_comparison():
+    """Variants of one text, some on either side of the least similarity."""
+    r = random.Random(13)
+    texts = []
+    for i in range(150):
+        words = list(BASE)
+        for at in r.sample(range(300), r.randrange(4, 14)):
+            words[at] = f"new{i}x{at}"
+        texts.append(" ".join(words))
+    sets = [minhash.shingles(text) for text in texts]
+    both = [(s, minhash.low_bits(minhash.minima(s)).view(np.uint64)) for s in sets]
+    found = dict(minhash.similar_members(both[:100], both[100:], 75))
+    for i, other in enumerate(sets[100:]):
+        assert (i in found) == any(minhash.alike(s, other, 75) for s in sets[:100])
+        assert i not in found or minhash.alike(sets[found[i]], other, 75)
+    assert 5 < len(found) < 45
+
+
+def test_near_duplicates_equal_brute_force_on_the_tables(spark, small_tables):
+    rows = read(spark, small_tables, "documents").select("doc_id", "text").collect()
+    sets, having, root = {r.doc_id: minhash.shingles(r.text or "") for r in rows}, defaultdict(list), {r.doc_id: r.doc_id for r in rows}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for key in sorted(sets):
+        shared = Counter(other for s in sets[key].tolist() for other in having[s])
+        for other, n in shared.items():
+            if 100 * n >= 75 * (len(sets[key]) + len(sets[other]) - n):
+                a, b = sorted((top(key), top(other)))
+                root[b] = a
+        for s in sets[key].tolist():
+            having[s].append(key)
+    found = near_duplicates(spark, small_tables).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
+        key: (len(s), top(key), top(key) == key) for key, s in sets.items()
+    }
+
+
 def test_near_duplicates_of_short_sets_at_the_least_similarity(spark):
     """Pairs that share exactly three quarters of their shingles, from 3 of 4 on."""
     rows, shared = [], random.Random(11)
