@@ -8,6 +8,7 @@
     python -m shoplens rerank-hour-revenue AGGREGATE REPORT
     python -m shoplens rerank-item-clicks AGGREGATE REPORT [--k 9]
     python -m shoplens rerank-success-rates AGGREGATE REPORT
+    python -m shoplens load-logs CLICKS BUYS CLICK_TABLE BUY_TABLE BAD_TABLE
 
 A failed step ends the program with a non-zero exit status.
 """
@@ -20,6 +21,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoplens.plans import jobs
+from shoplens.streaming import load_logs, read_loaded
+
+
+LOAD_FOLDERS = ("clicks", "buys", "click_table", "buy_table", "bad_table")
 
 
 def parse(argv: list[str]) -> argparse.Namespace:
@@ -43,11 +48,17 @@ def parse(argv: list[str]) -> argparse.Namespace:
             p.add_argument("--k", type=int, default=9)
         if name == "rerank-word-counts":
             p.add_argument("--k", type=int, default=2000)
+    p = sub.add_parser("load-logs")
+    for name in LOAD_FOLDERS:
+        p.add_argument(name)
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run the chosen job; returns the number of report lines written."""
+    """Run the chosen job; returns the number of report lines written, or of records loaded so far."""
+    if args.job == "load-logs":
+        load_logs(spark, *[getattr(args, name) for name in LOAD_FOLDERS])
+        return read_loaded(spark, args.click_table, args.buy_table).count()
     if args.job == "top-words":
         report = jobs.top_words_job(spark, args.input, args.aggregate, args.report, args.k)
     elif args.job == "hours-by-revenue":
@@ -77,7 +88,10 @@ def main(argv: list[str] | None = None) -> int:
         return 1
     finally:
         spark.stop()
-    print(f"shoplens {args.job}: {lines} report lines written to {args.report}")
+    if args.job == "load-logs":
+        print(f"shoplens load-logs: {lines} records in {args.click_table} and {args.buy_table}")
+    else:
+        print(f"shoplens {args.job}: {lines} report lines written to {args.report}")
     return 0
 
 

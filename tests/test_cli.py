@@ -20,6 +20,15 @@ def test_top_items_job_from_the_command_line(spark, scratch):
     assert run(spark, again) == 2
 
 
+def test_loading_from_the_command_line(spark, scratch):
+    for kind, line in (("clicks", "1,2014-04-01T10:00:00Z,7"), ("buys", "1,2014-04-01T10:00:00Z,7,5,2")):
+        os.makedirs(f"{scratch}/{kind}")
+        with open(f"{scratch}/{kind}/a.dat", "w") as f:
+            f.write(line + "\n")
+    folders = [f"{scratch}/{name}" for name in ("clicks", "buys", "click_table", "buy_table", "bad_table")]
+    assert run(spark, parse(["load-logs", *folders])) == 2
+
+
 def test_unknown_job_is_rejected():
     with pytest.raises(SystemExit):
         parse(["no-such-job", "a", "b", "c"])
