@@ -4,7 +4,8 @@ Each language has a model of its words' letters: the probability of a
 character given up to three before it, with a word's start and end as
 characters of their own.  A text belongs to the language whose model needs
 the fewest bits per character for it.  If even that model needs clearly more
-than it does for texts of its own language, the text is rejected.
+than it does for texts of its own language, the text is rejected.  Labelled
+documents that the models did not learn from say how much is clearly more.
 
 A model is a sorted array of n-gram hashes with a value for each.  Texts are
 scored by their distinct words, so common words cost one look-up.
@@ -30,9 +31,13 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 #: Expected number of documents per language that a model learns from.
 TRAINING_DOCS = 4000
-#: Standard errors above a language's usual bits per character at which a text is rejected, and bits always allowed.
-REJECT_ERRORS = 6.0
-REJECT_BITS = 1.0
+#: Standard errors that a text's bits per character may lie above what is usual for its language and length.
+USUAL_ERRORS = 6.0
+#: Share of a language's training documents that its model does not learn from; they set the limit for rejection.
+KEPT_OUT = 0.1
+#: Part of these documents that need fewer bits than a language's limit, and bits per character added to it.
+ACCEPTED = 0.99
+SPARE_BITS = 1.0
 #: Distinct words whose scores a task keeps.
 KEPT_WORDS = 200_000
 
@@ -114,6 +119,7 @@ class Identifier:
             bits = model.bits(_rows(grams))
             mean = np.average(bits, weights=n)
             self.usual[i] = mean, np.sqrt(np.average((bits - mean) ** 2, weights=n))
+        self.limits = np.full(len(self.models), SPARE_BITS)  # bits beyond the usual at which a text is rejected
         self.place_of: dict[str, int] = {}
         self.bits = np.zeros((0, len(self.models)))
 
@@ -136,6 +142,10 @@ class Identifier:
 
     def identify(self, texts: list[str]) -> list[tuple[str, float, float, bool]]:
         """Language, score, bits per character and acceptance of each text."""
+        return [found[:4] for found in self.measure(texts)]
+
+    def measure(self, texts: list[str]) -> list[tuple[str, float, float, bool, float]]:
+        """As ``identify``, with the bits per character beyond what is usual."""
         split = [WORD.findall(text.lower()) for text in texts]
         if len(self.place_of) > KEPT_WORDS:
             self.place_of, self.bits = {}, self.bits[:0]
@@ -145,7 +155,7 @@ class Identifier:
         out = []
         for words in split:
             if not words or not self.languages:
-                out.append((UNKNOWN, 0.0, None, False))
+                out.append((UNKNOWN, 0.0, None, False, None))
                 continue
             n = sum(map(len, words)) + len(words)
             bits = self.bits[[self.place_of[w] for w in words]].sum(axis=0) / n
@@ -153,8 +163,8 @@ class Identifier:
             mean, deviation = self.usual[best]
             # Odds against the other languages, by the difference over a few words.
             score = 1 / np.exp2(-20 * (bits - bits[best])).sum()
-            most = mean + REJECT_BITS + REJECT_ERRORS * deviation / np.sqrt(n)
-            out.append((self.languages[best], float(score), float(bits[best]), bool(bits[best] <= most)))
+            beyond = bits[best] - mean - USUAL_ERRORS * deviation / np.sqrt(n)
+            out.append((self.languages[best], float(score), float(bits[best]), bool(beyond <= self.limits[best]), float(beyond)))
         return out
 
 
@@ -167,11 +177,16 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     whose number the sample bounds, come to the driver.  Rows without a text
     or a language are left out, and the few languages' sizes are sent to all tasks; without any row nothing is learnt, and every
     text is then rejected as ``und``.
+
+    A tenth of these documents is kept out of the models.  How unusual they are
+    to the model of their own language sets the limit at which it rejects texts.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key)).alias("order"))
     docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = docs.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
-    sample = docs.join(F.broadcast(sizes), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    place = F.pmod("order", F.lit(1 << 30)) / F.lit(float(1 << 30)) / F.least("share", F.lit(1.0))
+    chosen = docs.join(F.broadcast(sizes), "lang").withColumn("place", place)
+    sample = chosen.where((F.col("place") >= KEPT_OUT) & (F.col("place") < 1))
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
         .groupBy("lang", "word").count()
@@ -183,24 +198,30 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
         .groupBy("lang", "gram").agg(F.sum("count").alias("count"))
         .toPandas().sort_values(["lang", "gram"])
     )
-    return Identifier({
+    identifier = Identifier({
         name: (list(part["gram"]), part["count"].to_numpy()) for name, part in grams.groupby("lang")
     })
+    kept_out = chosen.where(F.col("place") < KEPT_OUT).select("lang", identify(docs.sparkSession, identifier, F.col("text")).alias("found"))
+    limits = kept_out.where(F.col("found.lang") == F.col("lang")).groupBy("lang").agg(F.percentile_approx("found.beyond", ACCEPTED).alias("beyond"))
+    for row in limits.collect():  # one row per language
+        identifier.limits[identifier.languages.index(row.lang)] += max(row.beyond, 0.0)
+    return identifier
 
 
 def identify(spark: SparkSession, identifier: Identifier, text: Column) -> Column:
-    """Struct (lang, score, bits, accepted) of the language of a text.
+    """Struct (lang, score, bits, accepted, beyond) of the language of a text.
 
-    ``score`` is near 1 when no other language comes close.  A text that is
+    ``score`` is near 1 when no other language comes close, and ``beyond`` says
+    how many bits per character a text takes above what is usual.  A text that is
     null or has no letter has the language ``und``, score 0, and is rejected.
     """
     shared = spark.sparkContext.broadcast(identifier)
 
-    @F.pandas_udf("lang string, score double, bits double, accepted boolean")
+    @F.pandas_udf("lang string, score double, bits double, accepted boolean, beyond double")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             for start in range(0, len(texts), 500):
                 part = [text or "" for text in texts[start : start + 500]]
-                yield pd.DataFrame(shared.value.identify(part), columns=["lang", "score", "bits", "accepted"])
+                yield pd.DataFrame(shared.value.measure(part), columns=["lang", "score", "bits", "accepted", "beyond"])
 
     return languages(text)

@@ -1,17 +1,21 @@
 """Merkle-tree fingerprints of documents.
 
 A document is a tree: sections (parted by blank lines) hold paragraphs
-(lines), and paragraphs hold leaves of a few words.  A leaf's digest is a hash
-of its text, and every other node's digest is a hash of its children's.  The
-root alone tells whether two texts are equal; below it, only branches with
-different digests need a look to find an edit.
+(lines), and paragraphs hold leaves of a few words.  The words themselves say
+where a leaf ends, so an inserted word changes the leaf that it is in and leaves
+those after it as they were.  A leaf's digest is a hash of its words, and every
+other node's digest is a hash of its children's.  The root alone tells whether
+two texts are equal; below it, only branches with different digests need a look
+to find an edit.
 
 A fingerprint is the tree written as text::
 
     root|section:paragraph=leaf leaf,paragraph=leaf;section:...
 
+A leaf's digest is followed by its number of words less one, as a hexadecimal
+digit, so that likeness can count words.
 The root is a SHA-256 of the whole text together with the sections' digests,
-so it also differs when only white space at a cut does.
+so it also differs when only white space does.
 """
 
 from __future__ import annotations
@@ -21,7 +25,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import number_in_order
 
+#: Words of a leaf on average, and at most.
 LEAF_WORDS = 4
+MOST_LEAF_WORDS = 16
 
 
 def _digest(value: Column) -> Column:
@@ -32,7 +38,11 @@ def _digest(value: Column) -> Column:
 def fingerprint(text: Column, leaf_words: int = LEAF_WORDS) -> Column:
     """Fingerprint of ``text``; a null text counts as empty, and an empty one has only a root."""
     text = F.coalesce(text, F.lit(""))
-    leaf = F.lit(rf"\S++(?:\s++\S++){{0,{leaf_words - 1}}}+")
+    leaf = F.lit(rf"\S++(?: \S++){{0,{MOST_LEAF_WORDS - 1}}}+")
+
+    def with_gap(word: Column) -> Column:
+        """A word and what parts it from the next: a line feed if it is the last of its leaf."""
+        return F.concat(word, F.when(F.pmod(F.xxhash64(word), F.lit(leaf_words)) == 0, "\n").otherwise(" "))
 
     def node(mark: str):
         return lambda children: F.concat(_digest(children), F.lit(mark), children)
@@ -42,8 +52,12 @@ def fingerprint(text: Column, leaf_words: int = LEAF_WORDS) -> Column:
         # Each step binds its values to a lambda's variable; written out more than once, they would be computed as often.
         return F.array_join(F.transform(F.filter(children, lambda one: one != ""), node(mark)), between)
 
+    def leaf_node(words: Column) -> Column:
+        return F.concat(_digest(words), F.hex(F.length(words) - F.length(F.replace(words, F.lit(" ")))))
+
     def paragraph(line: Column) -> Column:
-        return F.array_join(F.transform(F.regexp_extract_all(line, leaf, F.lit(0)), _digest), " ")
+        words = F.transform(F.regexp_extract_all(line, F.lit(r"\S++"), F.lit(0)), with_gap)
+        return F.array_join(F.transform(F.regexp_extract_all(F.array_join(words, ""), leaf, F.lit(0)), leaf_node), " ")
 
     def section(part: Column) -> Column:
         return nodes(F.transform(F.split(part, "\n"), paragraph), "=", ",")
@@ -53,55 +67,87 @@ def fingerprint(text: Column, leaf_words: int = LEAF_WORDS) -> Column:
 
 
 def leaves(print_: Column) -> Column:
-    """The leaf digests of a fingerprint, each as often as it occurs."""
-    return F.regexp_extract_all(print_, F.lit("[= ]([0-9A-F]{8})"), F.lit(1))
+    """The leaves of a fingerprint, each as often as it occurs."""
+    return F.regexp_extract_all(print_, F.lit("[= ]([0-9A-F]{9})"), F.lit(1))
+
+
+def _words(leaf: Column) -> Column:
+    """Number of words of a leaf, from its last digit."""
+    return F.instr(F.lit("0123456789ABCDEF"), F.substring(leaf, 9, 1))
+
+
+def words_of(x: Column) -> Column:
+    return F.aggregate(x, F.lit(0), lambda total, leaf: total + _words(leaf))
 
 
 def in_common(x: Column, y: Column) -> Column:
-    """Number of leaves that two arrays share, repeats included."""
+    """Number of words in the leaves that two arrays share, repeats included."""
     both = F.sort_array(F.concat(F.transform(x, lambda leaf: F.concat(leaf, F.lit("+"))), F.transform(y, lambda leaf: F.concat(leaf, F.lit("-")))))
 
     # Of equal leaves, those of x come first; each of y then takes one of them.
     def step(seen: Column, one: Column) -> Column:
-        leaf, first = F.left(one, F.lit(8)), F.endswith(one, F.lit("+"))
+        leaf, first = F.left(one, F.lit(9)), F.endswith(one, F.lit("+"))
         left = F.when(leaf == seen["leaf"], seen["left"]).otherwise(0)
         return F.struct(
             leaf.alias("leaf"), F.when(first, left + 1).otherwise(F.greatest(left - 1, F.lit(0))).alias("left"),
-            (seen["common"] + F.when(~first & (left > 0), 1).otherwise(0)).alias("common"),
+            (seen["common"] + F.when(~first & (left > 0), _words(one)).otherwise(0)).alias("common"),
         )
 
     start = F.struct(F.lit("").alias("leaf"), F.lit(0).alias("left"), F.lit(0).alias("common"))
     return F.aggregate(both, start, step, lambda seen: seen["common"])
 
 
-def differences(a: Column, b: Column) -> Column:
-    """Places ``section.paragraph``, from 1, at which two fingerprints differ.
+def _lacking(x: Column, y: Column) -> Column:
+    """Nodes of ``y`` with a digest that no node of ``x`` has; of equal ones, the first.
 
-    The trees are compared from the root down, child by child in order, and
-    only below nodes with different digests.  Sections and paragraphs without
-    words have no node and are not counted.
+    Both are arrays of structs that start with ``digest``.  Sorted together, a
+    node that is new stands behind another digest, so no node is searched for.
     """
-    def children(node: Column, between: str) -> Column:
-        return F.coalesce(F.split(node, between), F.array().cast("array<string>"))
+    def tagged(nodes: Column, side: int) -> Column:
+        return F.transform(nodes, lambda node: F.struct(node["digest"].alias("digest"), F.lit(side).alias("side"), node.alias("node")))
+
+    def new(both: Column) -> Column:
+        return F.filter(both, lambda one, at: (one["side"] == 1) & ~F.get(both, at - 1)["digest"].eqNullSafe(one["digest"]))
 
-    def pairs(x: Column, y: Column) -> Column:
-        return F.zip_with(x, y, lambda one, other: F.struct(one.alias("a"), other.alias("b")))
+    # The sorted array is bound to a lambda's variable, so it is sorted once.
+    found = F.transform(F.array(F.sort_array(F.concat(tagged(x, 0), tagged(y, 1)))), new)
+    return F.transform(found[0], lambda one: one["node"])
 
-    def differ(pair: Column) -> Column:
-        return ~F.left(pair["a"], F.lit(8)).eqNullSafe(F.left(pair["b"], F.lit(8)))
 
-    def below(pair: Column, section: Column) -> Column:
-        inner = pairs(*(children(F.substring(pair[side], 10, 2**31 - 1), ",") for side in ("a", "b")))
-        places = F.transform(inner, lambda one, at: F.when(differ(one), F.concat_ws(".", section + 1, at + 1)))
-        return F.when(differ(pair), F.filter(places, lambda place: place.isNotNull())).otherwise(F.array().cast("array<string>"))
+def differences(a: Column, b: Column) -> Column:
+    """Places ``section.paragraph``, from 1, of the paragraphs that only one of two fingerprints has.
 
-    sections = pairs(*(children(F.substring_index(one, "|", -1), ";") for one in (a, b)))
+    The trees are compared from the root down.  Nodes are matched by their
+    digests wherever they stand, and only what is below unmatched sections is
+    looked at, so text that has only moved is no difference.  A paragraph that
+    changed in its place is given once, and of equal new ones the first.
+    Sections and paragraphs without words have no node and are not counted.
+    """
+    def sections(print_: Column) -> Column:
+        parts = F.filter(F.split(F.substring_index(print_, "|", -1), ";"), lambda part: part != "")
+        return F.transform(parts, lambda part, at: F.struct(
+            F.left(part, F.lit(8)).alias("digest"), (at + 1).alias("section"), F.substring(part, 10, 2**31 - 1).alias("below")
+        ))
+
+    def paragraphs(found: Column) -> Column:
+        return F.flatten(F.transform(found, lambda one: F.transform(F.split(one["below"], ","), lambda part, at: F.struct(
+            F.left(part, F.lit(8)).alias("digest"), one["section"].alias("section"), (at + 1).alias("paragraph")
+        ))))
+
+    x, y = sections(a), sections(b)
+    sides = F.struct(paragraphs(_lacking(y, x)).alias("a"), paragraphs(_lacking(x, y)).alias("b"))
+    found = F.transform(F.array(sides), lambda both: F.concat(_lacking(both["b"], both["a"]), _lacking(both["a"], both["b"])))[0]
+    places = F.array_sort(F.array_distinct(F.transform(
+        found, lambda one: F.struct(one["section"].alias("section"), one["paragraph"].alias("paragraph"))
+    )))
     equal = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
-    return F.when(equal, F.array().cast("array<string>")).otherwise(F.flatten(F.transform(sections, below)))
+    return F.when(equal, F.array().cast("array<string>")).otherwise(
+        F.transform(places, lambda one: F.concat_ws(".", one["section"], one["paragraph"]))
+    )
 
 
 def likeness(table: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add the likeness, from 0 to 1, of pairs of fingerprint columns: 1 for equal roots, else the share of leaves they have in common, repeats included.
+    """Add the likeness, from 0 to 1, of pairs of fingerprint columns: 1 for equal roots, else the share of words in leaves that they have in common, repeats included.
 
     ``pairs`` maps new column names to the two columns each.  Two different
     texts without any word have a likeness of 0.
@@ -109,14 +155,17 @@ def likeness(table: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     # Leaves are columns of their own, so Spark takes them from a fingerprint once.
     used = sorted({name for pair in pairs.values() for name in pair})
     table = table.withColumns({f"leaves of {name}": leaves(F.col(name)) for name in used})
+    table = table.withColumns({f"words of {name}": words_of(F.col(f"leaves of {name}")) for name in used})
 
     def of(a: str, b: str) -> Column:
         x, y = F.col(f"leaves of {a}"), F.col(f"leaves of {b}")
-        total = F.size(x) + F.size(y)
+        total = F.col(f"words of {a}") + F.col(f"words of {b}")
         equal = F.substring_index(a, "|", 1) == F.substring_index(b, "|", 1)
         return F.when(equal, 1.0).when(total == 0, 0.0).otherwise(2.0 * in_common(x, y) / total)
 
-    return table.withColumns({name: of(*pair) for name, pair in pairs.items()}).drop(*[f"leaves of {name}" for name in used])
+    return table.withColumns({name: of(*pair) for name, pair in pairs.items()}).drop(
+        *[f"{part} of {name}" for name in used for part in ("leaves", "words")]
+    )
 
 
 def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

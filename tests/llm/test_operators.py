@@ -113,6 +113,40 @@ def test_listed_pages_keep_the_case_of_their_path(spark):
     assert {r.url for r in found if not r.kept} == set(urls[:2])
 
 
+def test_an_entry_with_a_slash_is_one_page(spark):
+    changes = spark.createDataFrame(
+        [("home", "a.example/", date(2024, 1, 1), True), ("site", "b.example", date(2024, 1, 1), True)],
+        "list string, entry string, day date, added boolean")
+    urls = ["http://a.example", "http://a.example/?q", "http://a.example/x", "http://www.a.example/", "http://b.example/x", "http://www.b.example"]
+    captures = spark.createDataFrame([(u, date(2024, 1, 2)) for u in urls], "url string, fetched date")
+    found = {r.url: r.lists for r in url_lists.filter_captures(captures, changes).select("capture.url", "lists").collect()}
+    assert list(map(found.get, urls)) == [["home"], ["home"], [], [], ["site"], ["site"]]
+
+
+def test_dated_lists_equal_brute_force(spark):
+    r = random.Random(8)
+    sites = ["a.example", "x.a.example", "y.x.a.example", "b.example", "example"]
+    pages = [f"{site}{path}" for site in sites[:4] for path in ("/", "/p", "/p/q")]
+    changes = list({(r.choice("lm"), r.choice(sites + pages), r.randrange(1, 28)): r.random() < 0.6 for _ in range(60)}.items())
+    captures = [(i, r.choice(pages), r.randrange(1, 28)) for i in range(300)]
+
+    def lists(page, day):
+        names = {page} | {site for site in sites if f".{page.split('/')[0]}".endswith(f".{site}")}
+        last = {}
+        for (name, entry, at), added in sorted(changes, key=lambda change: change[0][2]):
+            if entry in names and at <= day:
+                last[name, entry] = added
+        active = [key for key, added in last.items() if added]
+        return sorted({name for name, _ in active}), min((e for _, e in active), key=lambda e: (-len(e), e), default=None)
+
+    found = url_lists.filter_captures(
+        spark.createDataFrame([(i, f"https://{page}", date(2024, 1, day)) for i, page, day in captures], "id int, url string, fetched date"),
+        spark.createDataFrame([(name, entry, date(2024, 1, at), added) for (name, entry, at), added in changes],
+                              "list string, entry string, day date, added boolean"))
+    by = {row.id: (row.lists, row.entry) for row in found.select("capture.id", "lists", "entry").collect()}
+    assert by == {i: lists(page, day) for i, page, day in captures}
+
+
 def test_token_ids_equal_the_library_and_decode_again(spark, vocabulary):
     r = random.Random(5)
     parts = ["the", " The", "é", "字", "😀", "  ", "\n", "\x1c", "\xa0", "'ll", "'s", "12", "==", "AKIA", "́", "<|endoftext|>", "\x00"]
@@ -192,6 +226,18 @@ def test_fingerprints_count_repeats_and_locate_edits(spark):
     assert [r["at"] for r in found] == [[f"1.{i}" for i in range(251, 501)], ["2.2", "3.2"], ["2.1"], [], ["1.1"]]
 
 
+def test_fingerprints_follow_text_that_has_shifted(spark):
+    words = prose(1, 400)
+    lines = [" ".join(prose(i, 12)) for i in range(20)]
+    rows = [(" ".join(words), " ".join(["new", *words])), ("\n".join(lines), "\n".join(["one new line", *lines])),
+            ("\n".join(lines), "\n".join(lines[:7] + lines[8:])), ("\n\n".join(lines), "\n\n".join(lines[::-1]))]
+    table = spark.createDataFrame(rows, "a string, b string").select(*[merkle.fingerprint(F.col(n)).alias(n) for n in "ab"])
+    a, b = F.col("a"), F.col("b")
+    found = merkle.likeness(table, {"near": ("a", "b")}).select("near", merkle.differences(a, b).alias("at")).collect()
+    assert all(r.near > 0.9 for r in found)
+    assert [r["at"] for r in found] == [["1.1"], ["1.1"], ["1.8"], []]
+
+
 def test_repetition_equals_brute_force():
     for text in [t or "" for _, t in ODD] + ["a b c d\na b c d\n\n\n# x", "x y z " * 30]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
