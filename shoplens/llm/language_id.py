@@ -202,9 +202,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
         name: (list(part["gram"]), part["count"].to_numpy()) for name, part in grams.groupby("lang")
     })
     kept_out = chosen.where(F.col("place") < KEPT_OUT).select("lang", identify(docs.sparkSession, identifier, F.col("text")).alias("found"))
-    limits = kept_out.where(F.col("found.lang") == F.col("lang")).groupBy("lang").agg(F.percentile_approx("found.beyond", ACCEPTED).alias("beyond"))
-    for row in limits.collect():  # one row per language
-        identifier.limits[identifier.languages.index(row.lang)] += max(row.beyond, 0.0)
+    # A filter on what was found would make Spark identify each text twice.
+    beyond = F.when(F.col("found.lang") == F.col("lang"), F.col("found.beyond"))
+    for row in kept_out.groupBy("lang").agg(F.percentile_approx(beyond, ACCEPTED).alias("beyond")).collect():  # one row per language
+        if row.lang in identifier.languages:
+            identifier.limits[identifier.languages.index(row.lang)] += max(row.beyond or 0.0, 0.0)
     return identifier
 
 
