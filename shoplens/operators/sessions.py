@@ -45,3 +45,23 @@ def match_buys_to_clicks(buys: DataFrame, clicks: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy("_at", F.col("_buy").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     last = F.when(F.col("session_id").isNotNull() & F.col("item_id").isNotNull() & F.col("_at").isNotNull(), F.max("_click").over(so_far))
     return rows.unionByName(seen).withColumn("clicked_at", last).where("_buy IS NOT NULL").select("_buy.*", "clicked_at")
+
+
+def click_paths(clicks: DataFrame) -> DataFrame:
+    """``(first_item, second_item, third_item, sessions)``: in how many sessions three items were clicked one after another.
+
+    Clicks at the same time go by item id, and clicks on one item in a row count
+    as one.  Paths overlap.  Rows without a session, an item or a time are left out.
+    A session is sorted once, and its paths are made and counted where it lies.
+    """
+    visit = Window.partitionBy("session_id").orderBy("ts", "item_id")
+    path = ["first_item", "second_item", "third_item"]
+    moves = (
+        clicks.select("session_id", "ts", "item_id").dropna()
+        .withColumn("_before", F.lag("item_id").over(visit)).where("_before IS NULL OR _before <> item_id")
+    )
+    paths = moves.select(
+        "session_id", F.lag("item_id", 2).over(visit).alias("first_item"), F.lag("item_id").over(visit).alias("second_item"),
+        F.col("item_id").alias("third_item"),
+    ).where("first_item IS NOT NULL")
+    return paths.distinct().groupBy(*path).agg(F.count(F.lit(1)).alias("sessions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.measures import checked_sum, wrap_to_int32
 from shoplens.functions.text import DEFAULT_STOP_WORDS
-from shoplens.operators import approx, commerce, ranking, text
+from shoplens.operators import approx, commerce, ranking, sessions, text
 
 
 def top_words(
@@ -138,6 +138,36 @@ def hours_by_revenue_per_weekday(buys: DataFrame) -> DataFrame:
     return ranking.number_small(hours, [F.desc_nulls_last("revenue"), F.asc("weekday"), F.asc("hour")])
 
 
+def rising_items(clicks: DataFrame, least_clicks: int = 10, times: int = 2, weeks: int = 8) -> DataFrame:
+    """``(item_id, week, clicks, past_clicks)``: items clicked far more often in a week than in the weeks before it.
+
+    ``week`` is a Monday.  An item rises when it has at least ``least_clicks``
+    clicks and at least ``times`` the mean of its past ``weeks`` calendar weeks;
+    weeks without clicks count as 0, so a new item can rise.  The log's own first
+    ``weeks`` weeks are not judged.  Clicks are counted per item and week before
+    anything is compared, so a hot item has one row for each week.
+    """
+    weekly = (
+        clicks.select("item_id", F.trunc(F.to_date("ts"), "week").alias("week")).dropna()
+        .groupBy("item_id", "week").agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    first = weekly.agg(F.min("week")).scalar()
+    past = Window.partitionBy("item_id").orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -1)
+    return weekly.withColumn("past_clicks", F.coalesce(F.sum("clicks").over(past), F.lit(0).cast("bigint"))).where(
+        (F.col("clicks") >= least_clicks) & (weeks * F.col("clicks") >= times * F.col("past_clicks"))
+        & (F.col("week") >= F.date_add(first, 7 * weeks))
+    )
+
+
+def common_click_paths(clicks: DataFrame, k: int = 100) -> DataFrame:
+    """``(first_item, second_item, third_item, sessions, pos)``: the ``k`` paths of three items that most sessions hold.
+
+    Ties go by the items' ids, and the list is cut even inside a tie.
+    """
+    order = [F.desc("sessions"), F.asc("first_item"), F.asc("second_item"), F.asc("third_item")]
+    return ranking.number_small(sessions.click_paths(clicks).orderBy(*order).limit(k), order)
+
+
 def success_rates(buys: DataFrame, clicks: DataFrame) -> DataFrame:
     """``(item_id, buys, clicks, success_rate)`` per item text, over items in either table."""
     events = commerce.combine_events(buys.select("item_id"), clicks.select("item_id"))

@@ -224,3 +224,13 @@ def match_buys_to_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def items_clicked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(item_id, other_item_id, sessions, pos)``: the ten items most often clicked in the same sessions as each item."""
     return together.items_clicked_together(_clicks(spark, tables_dir), 10)
+
+
+def rising_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item_id, week, clicks, past_clicks)``: items clicked at least twice as often as in their past 8 weeks."""
+    return reports.rising_items(_clicks(spark, tables_dir))
+
+
+def common_click_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(first_item, second_item, third_item, sessions, pos)``: the 100 most frequent paths of three items."""
+    return reports.common_click_paths(_clicks(spark, tables_dir))
