@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, place = _open(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
 def names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder, in order; none if it does not exist."""
     files, place = _open(spark, path)

@@ -22,9 +22,14 @@ def parquet_stream(
 ) -> DataFrame:
     """Stream the Parquet files under ``folder`` (optionally only names matching a glob).
 
-    Subfolders are searched too.  The schema is taken from the files already
-    there, so it is fixed when the stream starts.
+    Subfolders are searched too, so a table saved as a folder of part files is
+    streamed whole; ``folder`` may also be a table that is a single file.  The
+    schema is taken from the files already there, so it is fixed when the stream
+    starts.
     """
+    if folders.is_file(spark, folder):  # streams read folders and patterns only
+        parent, _, name = folder.rpartition("/")
+        folder = f"{parent or '.'}/{{{name}}}"
     batch = spark.read.option("recursiveFileLookup", "true")
     stream = spark.readStream.option("recursiveFileLookup", "true")
     if name_pattern is not None:
