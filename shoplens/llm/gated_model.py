@@ -149,17 +149,23 @@ class GatedModel:
         """Carry the gradient by the states back to the start of the window."""
         across = self.weights["gates_of_state"]
         into, own = (np.empty((*before.shape, 3 * STATE), np.float32) for _ in range(2))
+        one = np.float32(1)
         carried = np.zeros_like(back[0])
+        back_across = np.ascontiguousarray(across.T)
         for t in range(len(back) - 1, -1, -1):
             state, part, keep, reset, new = trace[t]
             d = back[t] + carried
-            d_new = d * (1 - keep) * (1 - new**2)
-            into[t, :, :STATE] = d * (state - new) * keep * (1 - keep)
-            into[t, :, STATE : 2 * STATE] = d_new * part * reset * (1 - reset)
+            kept = d * keep
+            d_new = (d - kept) * (one - new * new)
+            to_reset = d_new * reset
+            own[t, :, :STATE] = kept * (one - keep) * (state - new)
+            own[t, :, STATE : 2 * STATE] = to_reset * (one - reset) * part
+            own[t, :, 2 * STATE :] = to_reset
+            into[t, :, : 2 * STATE] = own[t, :, : 2 * STATE]
             into[t, :, 2 * STATE :] = d_new
-            own[t] = into[t]
-            own[t, :, 2 * STATE :] *= reset
-            carried = (d * keep + own[t] @ across.T) * ~fresh[t][:, None]
+            carried = kept + own[t] @ back_across
+            if fresh[t].any():
+                carried *= ~fresh[t][:, None]
         earlier = np.stack([step[0] for step in trace]).reshape(-1, STATE)
         gradient = earlier.T @ own.reshape(-1, 3 * STATE)
         self._step("gates_of_state", gradient)
@@ -187,22 +193,21 @@ class GatedModel:
         row = np.arange(len(tokens)) + np.repeat(place[:, 0] - first, sizes)
         lane = np.repeat(lane_of, sizes)
 
-        # Tokens in the order in which they are read: by step, then by lane.
-        going_on = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
+        # Tokens in the order in which they are read: by step, then by lane.  Lanes are filled
+        # up to whole windows, so that each window has the same lanes all along.
+        steps = -(-lengths // STEPS) * STEPS
+        going_on = np.searchsorted(-steps, -np.arange(steps[0] if len(steps) else 0), "left")
         offsets = np.append(0, np.cumsum(going_on))
         at = offsets[row] + lane
         starts = np.zeros(len(tokens), bool)
         starts[first] = True
-        read = np.empty((3, len(tokens)), np.int64)
-        read[:, at] = _before(tokens, starts), tokens, starts
-        logs = np.empty(len(tokens))
-        state, t = np.zeros((len(lanes), STATE), np.float32), 0
-        while t < len(going_on):
-            width = going_on[t]
-            end = min(t + STEPS, int(np.searchsorted(-going_on, -width, "right")))  # the same lanes all along
-            window = slice(offsets[t], offsets[end])
-            before, now, fresh = read[:, window]
-            states = self._read(before.reshape(-1, width), fresh.reshape(-1, width) == 1, state[:width])
-            logs[window], _ = self._predict(states.reshape(-1, STATE), now)
-            state, t = states[-1], end
-        return np.add.reduceat(logs[at], first) if len(sizes) else logs
+        before, now, fresh = (np.zeros(offsets[-1], kind) for kind in (np.int32, np.int32, bool))
+        before[at], now[at], fresh[at] = _before(tokens, starts), tokens, starts
+        logs = np.empty(offsets[-1], np.float32)
+        state = np.zeros((len(lanes), STATE), np.float32)
+        for t in range(0, len(going_on), STEPS):
+            window, width = slice(offsets[t], offsets[t + STEPS]), going_on[t]
+            states = self._read(before[window].reshape(-1, width), fresh[window].reshape(-1, width), state[:width])
+            logs[window], _ = self._predict(states.reshape(-1, STATE), now[window])
+            state = states[-1]
+        return np.add.reduceat(logs[at].astype(float), first) if len(sizes) else np.zeros(0)

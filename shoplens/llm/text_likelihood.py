@@ -6,10 +6,10 @@ recurrent model (``gated_model``) says how likely each of the frequent words,
 and each kind of rare word, is after what came before.  A rare word then has the
 part of its kind that its count gives it.
 
-The recurrent model learns from a fixed share of the training documents, so it
-sees more of a larger corpus.  They are dealt to learners that each read their
-part once; their weights are averaged, and a second, larger round starts from
-the average.  Sums of weights are made in two steps and in small pieces, so no
+The recurrent model learns from every training document once.  A small round
+comes first: its documents are dealt to learners that each read their part, and
+their weights are averaged.  The round with all other documents starts from the
+average.  Sums of weights are made in two steps and in small pieces, so no
 task gathers the weights of all learners.
 
 Every task gets the counts of the most frequent words.  Only words beyond those
@@ -24,6 +24,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,9 @@ from shoplens.llm.rows import saved
 
 #: Most frequent words whose counts every task gets.
 KNOWN_WORDS = 200_000
-#: The recurrent model learns from these parts of 16 of the training documents, one round after the other.
-ROUNDS = ((0, 1), (1, 4))
+#: The recurrent model learns from all parts of the training documents, in these rounds.
 PARTS = 16
+ROUNDS = ((0, 1), (1, PARTS))
 #: Words that a learner reads in a round, on average.
 LEARNER_WORDS = 1_000_000
 #: Added to the count of every word, and of one unknown word.
@@ -48,7 +49,7 @@ SMOOTHING = 0.5
 #: The end of a text, counted as a word.
 END = b""
 #: Bytes of text that a task handles together, and bytes at the end of a word by which rare ones share a token.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 ENDING_BYTES = 3
 #: Weights in one piece, and learners whose weights are added up together.
 PIECE = 1 << 14
@@ -118,8 +119,7 @@ class Vocabulary:
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token of each word, and its place among the frequent ones, -1 for others."""
-        get = self.place_of.get
-        places = np.fromiter((get(word, -1) for word in words), np.int64, len(words))
+        places = np.fromiter(map(self.place_of.get, words, repeat(-1)), np.int32, len(words))
         others = np.flatnonzero(places < 0)
         tokens = np.append(self.tokens, np.int32(0))[places]
         tokens[others] = [ending(words[i]) for i in others]
@@ -155,14 +155,20 @@ def _add(pieces: pa.Table) -> pa.Table:
     )
 
 
+def in_rounds(texts: DataFrame) -> list[tuple[DataFrame, float]]:
+    """The rows of ``texts`` (key, text) that each round learns from, and their expected share."""
+    turn = F.pmod(F.xxhash64("key"), F.lit(PARTS))
+    return [(texts.where((turn >= first) & (turn < end)), (end - first) / PARTS) for first, end in ROUNDS]
+
+
 def learn(texts: DataFrame, vocabulary: Vocabulary) -> gated_model.Weights:
-    """Weights of a recurrent model that has read a share of ``texts`` (key, text)."""
+    """Weights of a recurrent model that has read all of ``texts`` (key, text)."""
     context = texts.sparkSession.sparkContext
     weights = gated_model.start(vocabulary.shares)
     order, shapes = list(weights), [value.shape for value in weights.values()]
     cuts = np.cumsum([value.size for value in weights.values()])
     schema = "piece int, learner int, words long, weights binary"
-    for first, end in ROUNDS:
+    for part, share in in_rounds(texts):
         shared = context.broadcast((vocabulary, weights))
 
         def read(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -185,9 +191,8 @@ def learn(texts: DataFrame, vocabulary: Vocabulary) -> gated_model.Weights:
                     ["piece", "learner", "words", "weights"],
                 )
 
-        turn = F.pmod(F.xxhash64("key"), F.lit(PARTS))
-        learners = math.ceil(vocabulary.n * (end - first) / PARTS / LEARNER_WORDS) or 1
-        pieces = texts.where((turn >= first) & (turn < end)).select("text").repartition(learners).mapInArrow(read, schema)
+        learners = math.ceil(vocabulary.n * share / LEARNER_WORDS) or 1
+        pieces = part.select("text").repartition(learners).mapInArrow(read, schema)
         together = F.call_function("div", F.col("learner"), F.lit(ADDED_TOGETHER))
         added = pieces.groupBy("piece", together).applyInArrow(_add, schema).groupBy("piece").applyInArrow(_add, schema)
         found = sorted(added.select("piece", "weights").collect())

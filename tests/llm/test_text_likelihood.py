@@ -67,6 +67,13 @@ def test_held_out_texts_are_likelier_than_by_counts_alone(spark, data_root):
     assert score / tokens > base / tokens + 0.1
 
 
+def test_the_recurrent_model_learns_from_every_text_once(spark):
+    texts = spark.range(500).select(F.expr("nullif(id % 300, 7)").alias("key"), F.col("id").cast("string").cast("binary").alias("text"))
+    read = [row.text for part, _ in tl.in_rounds(texts) for row in part.collect()]
+    assert sorted(read) == sorted(row.text for row in texts.collect())
+    assert sum(share for _, share in tl.in_rounds(texts)) == 1
+
+
 def small_model(seed=1):
     shares = np.random.default_rng(seed).random(gated_model.TOKENS)
     return gated_model.GatedModel(gated_model.start(shares / shares.sum()))
