@@ -91,9 +91,9 @@ class ByteBPE:
                     ranks.append(rank)
         self.pairs = PairTable(np.array(pairs, np.int64), np.array(ranks, np.int32))
         self.split = regex.compile(SPLIT)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start with no known pieces: their places, and the ids of all of them in one array with each one's start."""
         self.place_of: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -180,7 +180,7 @@ class ByteBPE:
         """Token ids of each text."""
         split = [self.split.findall(text) for text in texts]
         if len(self.place_of) > KEPT_PIECES:
-            self._forget()
+            self.forget()
         place_of = self.place_of
         new = self.encode_pieces(list({p for pieces in split for p in pieces if p not in place_of}))
         place_of.update(zip(new, range(len(place_of), len(place_of) + len(new))))
@@ -220,6 +220,15 @@ def _blocks(texts: pd.Series, most: int = 1 << 20) -> Iterator[list[str]]:
         yield block
 
 
+def _blocks_for(bpe: ByteBPE, batches: Iterator[pd.Series]) -> Iterator[list[str]]:
+    """A task's texts in blocks.  At its end the pieces go, since Spark keeps the process for other work."""
+    try:
+        for texts in batches:
+            yield from _blocks(texts)
+    finally:
+        bpe.forget()
+
+
 class Tokenizer:
     """Columns of token ids and of decoded bytes for the vocabulary in a rank file.
 
@@ -237,9 +246,8 @@ class Tokenizer:
         @F.pandas_udf("array<int>")
         def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             bpe = load(ranks.value)
-            for texts in batches:
-                for block in _blocks(texts):
-                    yield pd.Series(bpe.encode(block), dtype=object)
+            for block in _blocks_for(bpe, batches):
+                yield pd.Series(bpe.encode(block), dtype=object)
 
         return encode_texts(text)
 
@@ -262,9 +270,8 @@ class Tokenizer:
         @F.pandas_udf("ids array<int>, decoded binary")
         def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             bpe = load(ranks.value)
-            for texts in batches:
-                for block in _blocks(texts):
-                    ids = bpe.encode(block)
-                    yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]})
+            for block in _blocks_for(bpe, batches):
+                ids = bpe.encode(block)
+                yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
         return both(text)

@@ -40,6 +40,8 @@ ACCEPTED = 0.99
 SPARE_BITS = 1.0
 #: Distinct words whose scores a task keeps.
 KEPT_WORDS = 200_000
+#: New words that are scored together.
+WORDS_TOGETHER = 10_000
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
@@ -120,6 +122,10 @@ class Identifier:
             mean = np.average(bits, weights=n)
             self.usual[i] = mean, np.sqrt(np.average((bits - mean) ** 2, weights=n))
         self.limits = np.full(len(self.models), SPARE_BITS)  # bits beyond the usual at which a text is rejected
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no scored words."""
         self.place_of: dict[str, int] = {}
         self.bits = np.zeros((0, len(self.models)))
 
@@ -148,10 +154,11 @@ class Identifier:
         """As ``identify``, with the bits per character beyond what is usual."""
         split = [WORD.findall(text.lower()) for text in texts]
         if len(self.place_of) > KEPT_WORDS:
-            self.place_of, self.bits = {}, self.bits[:0]
+            self.forget()
         new = list({w for words in split for w in words if w not in self.place_of})
-        if new and self.languages:
-            self._learn(new)
+        if self.languages:
+            for start in range(0, len(new), WORDS_TOGETHER):
+                self._learn(new[start : start + WORDS_TOGETHER])
         out = []
         for words in split:
             if not words or not self.languages:
@@ -221,9 +228,13 @@ def identify(spark: SparkSession, identifier: Identifier, text: Column) -> Colum
 
     @F.pandas_udf("lang string, score double, bits double, accepted boolean, beyond double")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            for start in range(0, len(texts), 500):
-                part = [text or "" for text in texts[start : start + 500]]
-                yield pd.DataFrame(shared.value.measure(part), columns=["lang", "score", "bits", "accepted", "beyond"])
+        identifier = shared.value
+        try:
+            for texts in batches:
+                for start in range(0, len(texts), 500):
+                    part = [text or "" for text in texts[start : start + 500]]
+                    yield pd.DataFrame(identifier.measure(part), columns=["lang", "score", "bits", "accepted", "beyond"])
+        finally:
+            identifier.forget()  # Spark keeps the process for other work
 
     return languages(text)

@@ -10,14 +10,16 @@ import time
 from collections import Counter, defaultdict
 from datetime import date
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    components, language_id, line_templates, merkle, minhash, mixing, repeated_text, repetition, secret_scan, url_lists,
+    byte_bpe, components, language_id, line_templates, merkle, minhash, mixing, repeated_text, repetition, secret_scan, url_lists,
 )
 from shoplens.llm.byte_bpe import SPLIT, Tokenizer, load
 from shoplens.llm.queries import near_duplicates, rank_file, read
@@ -431,3 +433,20 @@ def test_operators_take_empty_tables(spark):
         none.select(repetition.repetition(F.col("text"))), none.select(Tokenizer(spark, rank_file()).round_trip(F.col("text"))),
     ):
         assert result.count() == 0
+
+
+def test_tasks_leave_no_pieces_behind():
+    """Spark keeps the processes of finished tasks, so what they still hold adds up."""
+    bpe = load(Path(rank_file()).read_bytes())
+    for block in byte_bpe._blocks_for(bpe, iter([pd.Series(["some words", None, "unheardofpieces"])])):
+        bpe.encode(block)
+        assert bpe.place_of
+    assert not bpe.place_of and not len(bpe.ids)
+
+
+def test_words_scored_in_parts_give_the_same_languages(monkeypatch):
+    counts = {"aa": (["\x02\x02\x02a", "\x02\x02ab", "\x02aba"], np.array([3, 2, 1])), "bb": (["\x02\x02\x02b", "\x02\x02bc"], np.array([4, 1]))}
+    texts = ["ab aba abc bc", "bcb bc b", "", "a b c d e f"]
+    whole = language_id.Identifier(counts).measure(texts)
+    monkeypatch.setattr(language_id, "WORDS_TOGETHER", 2)
+    assert language_id.Identifier(counts).measure(texts) == whole
