@@ -14,6 +14,10 @@ from shoplens.sources.key_values import write_ranked_report
 from shoplens.sources.keyed_table import committed_versions, read_keyed_table, upsert_latest
 
 
+#: Partitions of totals by hour of day, which have at most 24 keys.
+HOUR_PARTITIONS = 4
+
+
 def parquet_stream(
     spark: SparkSession,
     folder: str,
@@ -46,7 +50,9 @@ def _start(
     checkpoint_path: str,
     trigger: dict | None,
     name: str,
+    partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start the query; ``partitions`` limits those of its state where there are few keys."""
     writer = (
         df.writeStream.outputMode("update")
         .foreachBatch(on_batch)
@@ -55,7 +61,16 @@ def _start(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    if partitions is None:
+        return writer.start()
+    # A query takes the session's settings when it starts and keeps them.
+    settings, name = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    settings.set(name, str(min(int(usual), partitions)))
+    try:
+        return writer.start()
+    finally:
+        settings.set(name, usual)
 
 
 def _refuse_lost_state(spark: SparkSession, table_path: str, checkpoint_path: str) -> None:
@@ -81,7 +96,7 @@ def start_revenue_by_hour(
     """Keep ``(hour, revenue)`` totals current while buy rows stream in."""
     _refuse_lost_state(buys.sparkSession, output_path, checkpoint_path)
     totals = commerce.revenue_by_hour(buys.select("ts", "price", "quantity"))
-    return _start(totals, _upsert_into(output_path, ["hour"]), checkpoint_path, trigger, "revenue_by_hour")
+    return _start(totals, _upsert_into(output_path, ["hour"]), checkpoint_path, trigger, "revenue_by_hour", HOUR_PARTITIONS)
 
 
 def start_item_click_counts(
@@ -180,4 +195,4 @@ def start_hours_by_revenue_from_files(
             saved, report_path, "hour", "revenue", [F.desc("revenue"), F.asc("hour")], small=True
         )
 
-    return _start(totals, write, checkpoint_path, trigger, "hours_by_revenue_from_files")
+    return _start(totals, write, checkpoint_path, trigger, "hours_by_revenue_from_files", HOUR_PARTITIONS)

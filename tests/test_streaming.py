@@ -73,6 +73,18 @@ def test_hours_report_from_landing_files(spark, scratch):
     assert rows == [("18", 3000, 1), ("09", 1500, 2)]
 
 
+def test_hour_totals_are_kept_in_few_partitions(spark, scratch):
+    """A batch costs a task for each partition, however few hours there are."""
+    os.makedirs(f"{scratch}/watched")
+    with open(f"{scratch}/watched/f1.dat", "w") as f:
+        f.write("1,2014-04-06T18:44:00.000Z,100,1200,2\n")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streaming.start_hours_by_revenue_from_files(
+        spark, f"{scratch}/watched", f"{scratch}/totals", f"{scratch}/report", f"{scratch}/ckpt", ONCE).awaitTermination()
+    assert len([name for name in os.listdir(f"{scratch}/ckpt/state/0") if name.isdigit()]) <= 4 < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_merge_adds_and_never_duplicates_keys(spark, scratch):
     path = f"{scratch}/totals"
     write_keyed_table(spark.createDataFrame([("a", 1), ("b", 2)], "item_id string, clicks long"), path, ["item_id"])
