@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.measures import checked_sum
 from shoplens.operators.commerce import with_revenue
+from shoplens.operators.parts import dealt, parts_for
 
 
 def session_summary(clicks: DataFrame, buys: DataFrame) -> DataFrame:
@@ -53,15 +54,18 @@ def click_paths(clicks: DataFrame) -> DataFrame:
     Clicks at the same time go by item id, and clicks on one item in a row count
     as one.  Paths overlap.  Rows without a session, an item or a time are left out.
     A session is sorted once, and its paths are made and counted where it lies.
+    There are as many tasks as the number of clicks asks for.
     """
-    visit = Window.partitionBy("session_id").orderBy("ts", "item_id")
+    parts = parts_for(clicks.count())
+    visit = Window.partitionBy("part", "session_id").orderBy("ts", "item_id")
     path = ["first_item", "second_item", "third_item"]
     moves = (
-        clicks.select("session_id", "ts", "item_id").dropna()
+        dealt(clicks.select("session_id", "ts", "item_id").dropna(), parts, "session_id")
         .withColumn("_before", F.lag("item_id").over(visit)).where("_before IS NULL OR _before <> item_id")
     )
     paths = moves.select(
-        "session_id", F.lag("item_id", 2).over(visit).alias("first_item"), F.lag("item_id").over(visit).alias("second_item"),
+        "part", "session_id", F.lag("item_id", 2).over(visit).alias("first_item"), F.lag("item_id").over(visit).alias("second_item"),
         F.col("item_id").alias("third_item"),
     ).where("first_item IS NOT NULL")
-    return paths.distinct().groupBy(*path).agg(F.count(F.lit(1)).alias("sessions"))
+    counts = paths.distinct().groupBy("part", *path).agg(F.count(F.lit(1)).alias("sessions"))
+    return counts.repartition(parts, *path).groupBy(*path).agg(F.sum("sessions").alias("sessions"))

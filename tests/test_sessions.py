@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shoplens import streaming
 from shoplens.functions.records import wall_clock
-from shoplens.operators import together
-from shoplens.operators.sessions import match_buys_to_clicks, session_summary
+from shoplens.operators import parts, together
+from shoplens.operators.sessions import click_paths, match_buys_to_clicks, session_summary
 from shoplens.operators.together import items_clicked_together
 from shoplens.plans import reports
 from shoplens.sources.keyed_table import read_keyed_table
@@ -106,6 +106,23 @@ def test_pairs_of_a_large_session_are_made_in_many_tasks(spark):
         assert len(groups) == 100 and max(groups) < 400
 
 
+def many_sessions(spark, n):
+    """``n`` sessions that each click the items a, b, c and one of their own."""
+    at = F.timestamp_seconds("place").cast("timestamp_ntz").alias("ts")
+    item = F.when(F.col("place") < 3, F.substring(F.lit("abc"), F.col("place") + 1, F.lit(1))).otherwise(F.col("id").cast("string"))
+    places = F.explode(F.sequence(F.lit(0), F.lit(3))).alias("place")
+    return spark.range(n).select("id", places).select(F.col("id").alias("session_id"), at, item.alias("item_id"))
+
+
+def test_paths_are_counted_in_more_tasks_as_clicks_grow(spark, monkeypatch):
+    monkeypatch.setattr(parts, "PART_ROWS", 20)
+    for n in (50, 100):
+        found = click_paths(many_sessions(spark, n))
+        assert found.rdd.getNumPartitions() == 4 * n // 20
+        expected = [("a", "b", "c", n)] + [("b", "c", str(i), 1) for i in range(n)]
+        assert sorted(tuple(row) for row in found.collect()) == sorted(expected)
+
+
 def test_matching_makes_no_more_rows_than_it_is_given(spark):
     """Ten thousand clicks and as many purchases of one item in one session."""
     at = F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts")
