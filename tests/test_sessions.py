@@ -123,6 +123,16 @@ def test_paths_are_counted_in_more_tasks_as_clicks_grow(spark, monkeypatch):
         assert sorted(tuple(row) for row in found.collect()) == sorted(expected)
 
 
+def test_pairs_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(parts, "PART_ROWS", 20)
+    for n in (50, 100):
+        found = together.pair_counts(many_sessions(spark, n))
+        assert found.rdd.getNumPartitions() == 6 * n // 20
+        counts = {(row.first_item, row.second_item): row.sessions for row in found.collect()}
+        assert len(counts) == 3 + 3 * n
+        assert [counts[pair] for pair in (("a", "b"), ("a", "c"), ("b", "c"), ("7", "a"))] == [n, n, n, 1]
+
+
 def test_matching_makes_no_more_rows_than_it_is_given(spark):
     """Ten thousand clicks and as many purchases of one item in one session."""
     at = F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts")
