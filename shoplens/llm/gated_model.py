@@ -83,14 +83,20 @@ class GatedModel:
     def _read(self, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States after each step of a window; ``before`` holds the tokens read, ``fresh`` marks where texts begin."""
         into, across = self.weights["gates_of_token"][before], self.weights["gates_of_state"]
-        states = np.empty((*before.shape, STATE), np.float32)
+        states, half = np.empty((*before.shape, STATE), np.float32), np.float32(0.5)
         for t, x in enumerate(into):
             if fresh[t].any():
                 state = state * ~fresh[t][:, None]
             own = state @ across
-            gates = np.tanh((x[:, : 2 * STATE] + own[:, : 2 * STATE]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
+            gates = x[:, : 2 * STATE] + own[:, : 2 * STATE]
+            gates *= half
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
             keep, reset = gates[:, :STATE], gates[:, STATE:]
-            new = np.tanh(x[:, 2 * STATE :] + reset * own[:, 2 * STATE :])
+            new = reset * own[:, 2 * STATE :]
+            new += x[:, 2 * STATE :]
+            np.tanh(new, out=new)
             if trace is not None:
                 trace.append((state, own[:, 2 * STATE :], keep, reset, new))
             state = states[t] = new + keep * (state - new)
@@ -98,7 +104,7 @@ class GatedModel:
 
     def _step(self, name: str, gradient: np.ndarray, rows=slice(None)) -> None:
         past = self.weights[f"{name}_past"]
-        past[rows] += (gradient**2).mean(axis=-1, keepdims=True)
+        past[rows] += np.add.reduce(gradient * gradient, axis=-1, keepdims=True) / np.float32(gradient.shape[-1])
         self.weights[name][rows] -= np.float32(RATE) * gradient / np.sqrt(past[rows])
 
     def _predict(self, states: np.ndarray, tokens: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
@@ -113,21 +119,31 @@ class GatedModel:
             back = p @ w["class"]
             self._step("class", p.T @ states)
             self._step("class_bias", p.sum(axis=0)[:, None])
+        # Each class's part side by side, so that its rows are taken once and not class by class.
         order = np.argsort(classes, kind="stable")
         cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for c, (first, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+        order = order[: cuts[-1]]
+        own, members, rows = states[order], tokens[order] % MEMBERS, rows[: cuts[-1]]
+        in_class = np.empty(len(order), np.float32)
+        if learn:
+            own_back, gradient, bias = np.empty_like(own), np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
+        for c, (first, end) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
             if first == end:
                 continue
-            at = order[first:end]
-            part, members, rows = states[at], tokens[at] % MEMBERS, np.arange(end - first)
+            part, at = own[first:end], (rows[: end - first], members[first:end])
             p, total = _exp(part @ w["word"][c].T + w["word_bias"][c, :, 0])
-            logs[at] += np.log(p[rows, members] / total)
+            in_class[first:end] = p[at] / total
             if learn:
                 p /= total[:, None]
-                p[rows, members] -= 1
-                back[at] += p @ w["word"][c]
-                self._step("word", p.T @ part, c)
-                self._step("word_bias", p.sum(axis=0)[:, None], c)
+                p[at] -= 1
+                np.matmul(p, w["word"][c], out=own_back[first:end])
+                np.matmul(p.T, part, out=gradient[c])
+                np.add.reduce(p, axis=0, out=bias[c, :, 0])
+        logs[order] += np.log(in_class)
+        if learn:
+            back[order] += own_back
+            self._step("word", gradient)
+            self._step("word_bias", bias)
         return logs, back
 
     def learn(self, tokens: np.ndarray, starts: np.ndarray) -> None:
