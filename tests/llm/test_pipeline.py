@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -70,3 +71,19 @@ def test_tokens_decode_to_the_text(spark):
 @pytest.mark.parametrize("stage", list(STAGES))
 def test_stages_take_an_empty_table(spark, stage):
     assert run(spark, stage, table(spark, ["x"]).limit(0)) == []
+
+
+@pytest.mark.parametrize("stage", list(STAGES))
+def test_stages_hand_texts_to_python_in_small_batches(spark, stage):
+    """Long texts in Spark's usual batches take much of an executor's memory."""
+    usual = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    spark.conf.set(corpus_pipeline.BATCH_SETTING, "10000")
+    try:
+        STAGES[stage](spark, table(spark, [prose(i) for i in range(20)]), "")
+        rows = spark.range(0, 3000, 1, 1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long"
+        )
+        sizes = [row.n for row in rows.collect()]
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_SETTING, usual)
+    assert sum(sizes) == 3000 and max(sizes) <= 1000
