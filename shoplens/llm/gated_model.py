@@ -33,6 +33,8 @@ STATE = 32
 #: Lanes read side by side, and steps in a window.
 LANES, STEPS = 512, 24
 RATE = 0.05
+#: Rows of each group that are added to those of the other groups at once.
+TOGETHER = 16
 #: Largest exponent of an output.
 LARGEST = np.float32(60)
 
@@ -58,8 +60,9 @@ def start(shares: np.ndarray) -> Weights:
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def _exp(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials and the sum of each row; logits stay far below the largest number's."""
+def _exp(logits: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of ``logits`` with their bias, in place, and the sum of each row; they stay far below the largest number."""
+    logits += bias
     np.minimum(logits, LARGEST, out=logits)
     np.exp(logits, out=logits)
     return logits, logits @ np.ones(logits.shape[1], np.float32)
@@ -69,6 +72,25 @@ def class_of(tokens: np.ndarray) -> np.ndarray:
     return np.where(tokens < WORDS, tokens // MEMBERS, tokens - WORDS + CLASSES)
 
 
+def sums_by_group(rows: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each group; ``order`` lists the rows group by group, and ``first`` tells where each group begins there.
+
+    The n-th rows of all groups are added at once.  What large groups have beyond ``TOGETHER`` rows is added group by group.
+    """
+    sizes = np.diff(first, append=len(order))
+    largest = np.argsort(-sizes, kind="stable")
+    first, sizes = first[largest], sizes[largest]
+    total = rows[order[first]]
+    for n in range(1, min(TOGETHER, sizes[0])):
+        going_on = np.searchsorted(-sizes, -n, "left")
+        total[:going_on] += rows[order[first[:going_on] + n]]
+    for i in range(np.searchsorted(-sizes, -TOGETHER, "left")):
+        total[i] += np.add.reduce(rows[order[first[i] + TOGETHER : first[i] + sizes[i]]], axis=0)
+    out = np.empty_like(total)
+    out[largest] = total
+    return out
+
+
 def _before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """What is read before each token of texts laid end to end."""
     return np.where(starts, BEGIN, np.append(BEGIN, tokens[:-1]))
@@ -80,25 +102,33 @@ class GatedModel:
     def __init__(self, weights: Weights) -> None:
         self.weights = {name: value.copy() for name, value in weights.items()}
 
-    def _read(self, before: np.ndarray, fresh: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def _gates(self) -> list[list[np.ndarray]]:
+        """Weights of each gate by token and by state, each gate in an array of its own; halved where ``_read`` needs halves."""
+        halves = np.repeat(np.float32([0.5, 0.5, 1]), STATE)
+        parts = [np.split(self.weights[name] * halves, 3, axis=1) for name in ("gates_of_token", "gates_of_state")]
+        return [[np.ascontiguousarray(gate) for gate in gates] for gates in parts]
+
+    def _read(
+        self, gates: list[list[np.ndarray]], before: np.ndarray, fresh: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> np.ndarray:
         """States after each step of a window; ``before`` holds the tokens read, ``fresh`` marks where texts begin."""
-        into, across = self.weights["gates_of_token"][before], self.weights["gates_of_state"]
+        into, across = gates
         states, half = np.empty((*before.shape, STATE), np.float32), np.float32(0.5)
-        for t, x in enumerate(into):
-            if fresh[t].any():
+        for t, begins in enumerate(fresh.any(axis=1).tolist()):
+            if begins:
                 state = state * ~fresh[t][:, None]
-            own = state @ across
-            gates = x[:, : 2 * STATE] + own[:, : 2 * STATE]
-            gates *= half
-            np.tanh(gates, out=gates)
-            gates *= half
-            gates += half
-            keep, reset = gates[:, :STATE], gates[:, STATE:]
-            new = reset * own[:, 2 * STATE :]
-            new += x[:, 2 * STATE :]
+            keep, reset, new = (gate.take(before[t], axis=0) for gate in into)
+            keep += state @ across[0]
+            reset += state @ across[1]
+            for gate in (keep, reset):
+                np.tanh(gate, out=gate)
+                gate *= half
+                gate += half
+            own = state @ across[2]
+            new += reset * own
             np.tanh(new, out=new)
             if trace is not None:
-                trace.append((state, own[:, 2 * STATE :], keep, reset, new))
+                trace.append((state, own, keep, reset, new))
             state = states[t] = new + keep * (state - new)
         return states
 
@@ -110,7 +140,7 @@ class GatedModel:
     def _predict(self, states: np.ndarray, tokens: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each token after its state, and the gradient by the states where the outputs learn."""
         w, rows, classes = self.weights, np.arange(len(tokens)), class_of(tokens)
-        p, total = _exp(states @ w["class"].T + w["class_bias"][:, 0])
+        p, total = _exp(states @ w["class"].T, w["class_bias"][:, 0])
         logs = np.log(p[rows, classes] / total)
         back = None
         if learn:
@@ -131,7 +161,7 @@ class GatedModel:
             if first == end:
                 continue
             part, at = own[first:end], (rows[: end - first], members[first:end])
-            p, total = _exp(part @ w["word"][c].T + w["word_bias"][c, :, 0])
+            p, total = _exp(part @ w["word"][c].T, w["word_bias"][c, :, 0])
             in_class[first:end] = p[at] / total
             if learn:
                 p /= total[:, None]
@@ -156,7 +186,7 @@ class GatedModel:
         for t in range(0, length, STEPS):
             window = slice(t, t + STEPS)
             trace: list = []
-            states = self._read(before[window], starts[window], state, trace)
+            states = self._read(self._gates(), before[window], starts[window], state, trace)
             state = states[-1]
             _, back = self._predict(states.reshape(-1, STATE), tokens[window].ravel(), learn=True)
             self._learn_gates(before[window], starts[window], back.reshape(states.shape), trace)
@@ -187,7 +217,7 @@ class GatedModel:
         self._step("gates_of_state", gradient)
         order = np.argsort(before, axis=None, kind="stable")
         tokens, first = np.unique(before.ravel()[order], return_index=True)
-        self._step("gates_of_token", np.add.reduceat(into.reshape(-1, 3 * STATE)[order], first), tokens)
+        self._step("gates_of_token", sums_by_group(into.reshape(-1, 3 * STATE), order, first), tokens)
 
     def score(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Log probability of each text, laid end to end; each has at least one token."""
@@ -221,9 +251,15 @@ class GatedModel:
         before[at], now[at], fresh[at] = _before(tokens, starts), tokens, starts
         logs = np.empty(offsets[-1], np.float32)
         state = np.zeros((len(lanes), STATE), np.float32)
+        # Where few lanes go on, the outputs of several windows are worked out together.
+        gates, waiting, done = self._gates(), [], 0
         for t in range(0, len(going_on), STEPS):
-            window, width = slice(offsets[t], offsets[t + STEPS]), going_on[t]
-            states = self._read(before[window].reshape(-1, width), fresh[window].reshape(-1, width), state[:width])
-            logs[window], _ = self._predict(states.reshape(-1, STATE), now[window])
+            end, width = offsets[t + STEPS], going_on[t]
+            window = slice(offsets[t], end)
+            states = self._read(gates, before[window].reshape(-1, width), fresh[window].reshape(-1, width), state[:width])
             state = states[-1]
+            waiting.append(states.reshape(-1, STATE))
+            if end - done >= LANES * STEPS // 2 or end == offsets[-1]:
+                logs[done:end], _ = self._predict(np.concatenate(waiting), now[done:end])
+                waiting, done = [], end
         return np.add.reduceat(logs[at].astype(float), first) if len(sizes) else np.zeros(0)

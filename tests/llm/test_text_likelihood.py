@@ -111,3 +111,23 @@ def test_gradient_equals_a_finite_difference(monkeypatch):
         moved.weights[name][at] += sign * change
         losses.append(-moved.score(tokens, np.array([8, 12])).sum())
     assert found[name][at] == pytest.approx((losses[0] - losses[1]) / (2 * change), rel=0.05, abs=1e-4)
+
+
+def test_outputs_of_a_long_text_are_worked_out_together(monkeypatch):
+    model, sizes, calls = small_model(), np.array([40 * gated_model.STEPS, 5, 7]), []
+    predict = model._predict
+    monkeypatch.setattr(model, "_predict", lambda states, tokens: calls.append(len(tokens)) or predict(states, tokens))
+    tokens = np.random.default_rng(4).integers(0, gated_model.TOKENS, sizes.sum())
+    found = model.score(tokens, sizes)
+    assert len(calls) == 1
+    assert found[0] == pytest.approx(model.score(tokens[: sizes[0]], sizes[:1])[0], rel=1e-5)
+
+
+def test_sums_by_group_equal_plain_sums():
+    random = np.random.default_rng(6)
+    groups = np.append(random.integers(0, 40, 300), [50] * 100)  # one group is far larger than the others
+    rows = random.normal(size=(len(groups), 3))
+    order = np.argsort(groups, kind="stable")
+    names, first = np.unique(groups[order], return_index=True)
+    expected = np.stack([rows[groups == name].sum(axis=0) for name in names])
+    np.testing.assert_allclose(gated_model.sums_by_group(rows, order, first), expected)
